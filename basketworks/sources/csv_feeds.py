@@ -57,5 +57,21 @@ def write_csv(df: DataFrame, path: str) -> int:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Typed read of a CSV folder, fields bound by position; a missing folder fails at once."""
     raw = spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    return restore_empty_text(raw, schema)
+
+
+def restore_empty_text(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn the empty-field marker back into '' in the text columns."""
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return raw.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in text})
+
+
+def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """New CSV files of ``folder`` as a stream, typed and bound by position like :func:`read_csv`."""
+    raw = (
+        spark.readStream.schema(schema)
+        .options(**READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .csv(folder)
+    )
+    return restore_empty_text(raw, schema)

@@ -43,3 +43,19 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (never a path that came from outside)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isFile() and str(s.getPath().getName()).endswith(suffix))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Atomically move a file into place (how a finished file lands in a watched folder)."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
