@@ -75,7 +75,11 @@ def keep_best_lines(feed: DataFrame) -> DataFrame:
 
 def silver_transactions(bronze: DataFrame) -> DataFrame:
     """Bronze transactions to silver: best line per key, trimmed text, typed and derived amounts."""
-    best = keep_best_lines(bronze.select(*schemas.TRANSACTION_FEED.fieldNames()))
+    return clean_lines(keep_best_lines(bronze.select(*schemas.TRANSACTION_FEED.fieldNames())))
+
+
+def clean_lines(best: DataFrame) -> DataFrame:
+    """The silver columns of lines already reduced to one per (order, product name)."""
     return (
         best.transform(trim_text)
         .transform(add_date_parts)

@@ -66,12 +66,12 @@ def restore_empty_text(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
-def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def read_csv_stream(
+    spark: SparkSession, folder: str, schema: T.StructType, multi_line: bool = True, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """New CSV files of ``folder`` as a stream, typed and bound by position like :func:`read_csv`."""
-    raw = (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .csv(folder)
-    )
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.csv(folder)
     return restore_empty_text(raw, schema)
