@@ -5,9 +5,9 @@ in one task: the rows are range-partitioned and sorted within each partition,
 each partition is counted, and a partition's first id is the sum of the counts
 before it. The range-partitioned, tagged rows are checkpointed once, so the counting and
 the numbering read exactly the same partitions; without that, two evaluations
-could sample different range bounds and hand out overlapping ids. The table of
-offsets has one row per partition, so it is safe to broadcast. Ids depend only
-on the order, not on the bounds, so a rerun gives the same ids.
+could sample different range bounds and hand out overlapping ids. Only the
+partition sizes (one number per partition) reach the driver. Ids depend only on
+the order, not on the bounds, so a rerun gives the same ids.
 
 ``insert_new`` and ``upsert`` merge a batch of candidate rows into a previous
 dimension. Existing ids and natural keys never change; new natural keys get ids
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.session import ensure_checkpoint_dir
@@ -46,6 +46,10 @@ def assign_keys(rows: DataFrame, order_by: list[Column], id_col: str, start: Col
     """Add ``id_col`` numbering ``rows`` start+1, start+2, ... in ``order_by`` order.
 
     ``order_by`` should be a total order for the ids to be repeatable run to run.
+    The rows are range-partitioned, sorted within partitions and checkpointed;
+    the size of each partition (one number per partition, never the data) gives
+    the partition's first id, so the result is a narrow projection of the
+    checkpoint that any number of later joins can reuse without recomputation.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -56,17 +60,15 @@ def assign_keys(rows: DataFrame, order_by: list[Column], id_col: str, start: Col
         .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
-    )
+    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]), F.col("_part") + 1)
     start_col = F.lit(start) if isinstance(start, int) else start
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (start_col + F.col("_offset") + position + F.lit(1)).cast("bigint"))
-        .drop("_part", "_mono", "_offset")
-    )
+    return tagged.withColumn(id_col, (start_col + offset + position + F.lit(1)).cast("bigint")).drop("_part", "_mono")
 
 
 def _keyed(df: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, list[str]]:

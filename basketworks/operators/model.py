@@ -359,6 +359,9 @@ def fact_gift(gifts: DataFrame, gift: DataFrame, order: DataFrame) -> DataFrame:
     )
 
 
+REBUILT_FROM_SILVER = {"dim_date", "dim_order", "fact_order_line"}
+
+
 class GoldModel:
     """The twelve gold tables, each built on first access in dependency order.
 
@@ -412,8 +415,11 @@ class GoldModel:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             table = self._build(name)
-            # A report touching many tables would otherwise re-plan shared dimensions in every branch.
-            self._built[name] = table.checkpoint(eager=True) if self.materialize else table
+            # Tables with surrogate ids are materialized while their keys are assigned; the
+            # others would be re-planned in every branch of a report that uses them twice.
+            if self.materialize and name in REBUILT_FROM_SILVER:
+                table = table.checkpoint(eager=True)
+            self._built[name] = table
         return self._built[name]
 
     def replace(self, name: str, table: DataFrame) -> None:
