@@ -19,6 +19,51 @@ from basketworks.functions.text import literal_alternation, spacing_insensitive_
 
 C = F.col
 
+# Export headers (Vietnamese, as the order system writes them) and their English names.
+EXPORT_HEADERS = {
+    "Nhà sản xuất": "manufacturer",
+    "Khách hàng": "customer",
+    "Email khách hàng": "customer_email",
+    "Năm": "year",
+    "Tháng": "month",
+    "Ngày": "date",
+    "Nguồn lưu lượng (Traffic)": "traffic_source",
+    "Tham số": "parameter",
+    "Nguồn giới thiệu (Referral)": "referral",
+    "UTM_campaign": "utm_campaign",
+    "UTM_content": "utm_content",
+    "UTM_medium": "utm_medium",
+    "UTM_source": "utm_source",
+    "UTM_term": "utm_term",
+    "Chi nhánh": "branch",
+    "Nhân viên tạo": "created_by",
+    "Loại sản phẩm": "product_category",
+    "Tỉnh thành": "province",
+    "Trang": "page",
+    "Kênh bán hàng": "sale_channel",
+    "Đơn hàng": "order_id",
+    "Sản phẩm": "product_name",
+    "SKU": "sku",
+    "Quận huyện vận chuyển": "district",
+    "Phiên bản": "version",
+    "T.trạng t.toán": "payment_status",
+    "T.trạng đ.hàng": "order_status",
+    "Phương thức thanh toán": "payment_method",
+    "Số đơn hàng": "order_count",
+    "Doanh thu": "revenue",
+    "Tiền khuyến mãi": "discount_amount",
+    "Doanh thu thuần": "net_revenue",
+    "Tổng hóa đơn": "total_invoice",
+    "Đã thu": "amount_received",
+    "Số lượng": "quantity",
+    "Vận chuyển": "shipping_fee",
+}
+# Export columns that carry nothing the warehouse uses.
+UNUSED_COLUMNS = [
+    "year", "month", "parameter", "utm_campaign", "utm_content", "utm_medium", "utm_source", "utm_term",
+    "created_by", "page", "sale_channel", "sku", "payment_status", "order_count", "net_revenue",
+]
+
 SHIPPING_PLACEHOLDER = "--"
 # Tags that mark a gift line, matched anywhere in the name ignoring case.
 GIFT_TAGS = ["[quà tặng]", "[gift]", "[quà tặng không bán]"]
@@ -72,6 +117,15 @@ UNCLASSIFIED = "Khác"  # "other": category and sub-category of a product missin
 URL_ORIGIN = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?//([^/?#]+)"
 
 
+def rename_headers(df: DataFrame, mapping: dict[str, str] = EXPORT_HEADERS) -> DataFrame:
+    """Rename export headers to English; headers absent from ``df`` are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def drop_unused(df: DataFrame, cols: list[str] = UNUSED_COLUMNS) -> DataFrame:
+    return df.drop(*cols)
+
+
 def gift_tag_pattern(tags: list[str] = GIFT_TAGS) -> str:
     return literal_alternation(tags, "(?iu)")
 
