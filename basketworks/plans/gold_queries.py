@@ -108,4 +108,4 @@ def shipping_fee_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Constraint violations of the gold tables a first load would write."""
-    return constraints.constraint_violations(layers.gold(spark, folder).tables())
+    return constraints.constraint_violations(layers.gold(spark, folder, materialize=True).tables())

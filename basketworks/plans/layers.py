@@ -38,13 +38,15 @@ def silver(spark: SparkSession, folder: str, materialize: bool = False) -> dict[
 
 
 def gold_from_silver(
-    layer: dict[str, DataFrame], previous: dict[str, DataFrame] | None = None, materialize: bool = True
+    layer: dict[str, DataFrame], previous: dict[str, DataFrame] | None = None, materialize: bool = False
 ) -> model.GoldModel:
     return model.build_gold(layer["transactions"], layer["gifts"], previous, materialize)
 
 
-def gold(spark: SparkSession, folder: str) -> model.GoldModel:
-    return gold_from_silver(silver(spark, folder, materialize=True))
+def gold(spark: SparkSession, folder: str, materialize: bool = False) -> model.GoldModel:
+    """The gold model of a first load. ``materialize`` checkpoints the tables built
+    without surrogate keys, for reports that read a table more than once."""
+    return gold_from_silver(silver(spark, folder, materialize=True), materialize=materialize)
 
 
 def baskets_of(g: model.GoldModel) -> DataFrame:
