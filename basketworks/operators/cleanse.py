@@ -7,7 +7,7 @@ and the transaction feed reduced to its best line per (order, product name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks import schemas
@@ -58,19 +58,22 @@ def keep_best_lines(feed: DataFrame) -> DataFrame:
     The product name is compared trimmed and ignoring case, and null names form one
     group. Revenue counts null as 0. Ties go to the line that is smallest in its
     columns in feed order (nulls first), so the winner never depends on partitioning.
-    The window is partitioned by order, so a product that dominates the feed does
-    not concentrate in one task, and Spark keeps only the top row per key while sorting.
+    The best line is a minimum over a struct (negated revenue, then every column as
+    a (present, value) pair), computed as a grouped aggregate: Spark combines it
+    map-side, so even a key repeated across a large share of the feed never
+    reaches one task whole.
     """
     cols = feed.columns
-    order = [F.coalesce(F.col("revenue"), F.lit(0)).desc()] + [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy("order_id", "_line_key").orderBy(*order)
-    return (
+    rank = F.struct(
+        (-F.coalesce(F.col("revenue"), F.lit(0))).alias("_neg_revenue"),
+        *[F.struct(F.col(c).isNotNull().alias("p"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(cols)],
+    )
+    best = (
         feed.filter(F.col("order_id").isNotNull())
-        .withColumn("_line_key", ci_key(trim_spaces("product_name")))
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank", "_line_key")
+        .groupBy("order_id", ci_key(trim_spaces("product_name")).alias("_line_key"))
+        .agg(F.min(rank).alias("_best"))
     )
+    return best.select(*[F.col(f"_best._o{i}.v").alias(c) for i, c in enumerate(cols)])
 
 
 def silver_transactions(bronze: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def dim_province(silver: DataFrame, region: DataFrame, previous: DataFrame | Non
     """Each province under every region whose branches sold there."""
     rows = silver.filter(C("province").isNotNull() & C("branch").isNotNull()).select(
         "province", ci_key(region_of("branch")).alias("_region_key")
-    )
+    ).distinct()
     regions = region.select("region_id", ci_key("region_name").alias("_region_key"))
     located = rows.join(regions, "_region_key")
     candidates = _distinct_names(located, C("province"), "province_name", "region_id")
@@ -147,7 +147,7 @@ def dim_district(silver: DataFrame, province: DataFrame, previous: DataFrame | N
     """Districts paired with every province of the same name, whatever its region."""
     rows = silver.filter(C("district").isNotNull() & C("province").isNotNull()).select(
         "district", ci_key("province").alias("_province_key")
-    )
+    ).distinct()
     provinces = province.select("province_id", ci_key("province_name").alias("_province_key"))
     located = rows.join(provinces, "_province_key")
     candidates = _distinct_names(located, C("district"), "district_name", "province_id")
@@ -354,7 +354,9 @@ def fact_gift(gifts: DataFrame, gift: DataFrame, order: DataFrame) -> DataFrame:
         .join(order.select("order_id"), "order_id", "left_semi")
         .select("order_id", "gift_id")
     )
-    return assign_keys(known, [C("order_id"), C("gift_id")], "fact_gift_id").select(
+    # Ids need not be stable, so a row tag spreads repeats of one gift over range partitions.
+    spread = known.withColumn("_spread", F.monotonically_increasing_id())
+    return assign_keys(spread, [C("order_id"), C("gift_id"), C("_spread")], "fact_gift_id").select(
         "fact_gift_id", "order_id", "gift_id"
     )
 

@@ -119,3 +119,13 @@ def test_formula_check_null_discount(spark):
             line(3, "A", 100, total_invoice=50.0, discount_amount=0.0)]
     got = quality.formula_check(spark.createDataFrame(rows, schemas.TRANSACTION_FEED)).first()
     assert tuple(got) == (3, 1, 1, 50.0)
+
+
+def test_hot_key_keeps_the_best_line(spark):
+    # Made-up feed: one (order, product) line repeated many times, plus one better copy.
+    base = spark.createDataFrame([line(1, "Hot Item", 100)], schemas.TRANSACTION_FEED)
+    copies = base.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), 20000))).drop("_copy").unionByName(
+        spark.createDataFrame([line(1, " hot item ", 150, version="v9")], schemas.TRANSACTION_FEED)
+    )
+    best = cleanse.silver_transactions(copies.repartition(16)).collect()
+    assert [(r.revenue, r.version, r.product_name) for r in best] == [(Decimal("150.00"), "v9", "hot item")]

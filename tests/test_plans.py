@@ -39,3 +39,9 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_filters_reach_the_scan(spark, small):
     text = plan_text(quality_queries.silver_gifts(spark, small))
     assert "PushedFilters: [IsNotNull(order_id)" in text
+
+
+def test_silver_dedup_is_an_aggregate(spark, small):
+    text = plan_text(quality_queries.silver_transactions(spark, small))
+    assert "Window" not in text
+    assert "partial_min" in text
