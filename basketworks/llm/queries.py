@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.llm import sentencepiece_codec, sharding, simhash, source_mix, substring_dedup, toxicity
+from basketworks.llm import (
+    perplexity_rules,
+    sentencepiece_codec,
+    sharding,
+    simhash,
+    source_mix,
+    substring_dedup,
+    toxicity,
+    training_order,
+    trusted_text,
+)
 from basketworks.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -42,6 +52,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, its perplexity, and whether the quality rules keep it."""
+    return perplexity_rules.judge_quality(read_table(spark, folder, "documents"))
+
+
+def trusted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled good; the held-out quarter trains nothing."""
+    good = read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
+    return trusted_text.classify_quality(read_table(spark, folder, "documents"), good)
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in training order."""
+    return training_order.in_training_order(read_table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     mix = source_mix.mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)

@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketworks.llm.batches import BATCH_BYTES, batch_count
+
 WINDOW = 20
 ANCHOR = 8
 PERIOD = 13
 COVER = (0, 1, 3, 9)
-BATCH_BYTES = 16 << 20
 FACTOR = 0x9E3779B97F4A7C15
 LAST = np.iinfo(np.int64).max
 MESSAGE = "to bigint, sender bigint, hashes binary, docs binary"
@@ -152,8 +153,7 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     """
     added = ["n_words", "n_removed", "kept_text"]
     kept = [c for c in docs.columns if c not in added]
-    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-volume // batch_bytes))
+    batches = batch_count(docs, batch_bytes)
     own = [c for c in kept if c != "text"]
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
