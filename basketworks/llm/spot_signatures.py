@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ COMMON = (
     "al como con del el ella los las lo más no para pero por que sin su sus una y"
 ).split()
 CHAIN = 2
+MEMO = 400_000
 #: Where this many words pass without a common one, the next word begins a spot.
 LONGEST_GAP = 12
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +37,12 @@ class _WordHashes(dict):
 
     common = frozenset(COMMON)
 
+    def bounded(self) -> "_WordHashes":
+        """Itself, emptied if it has grown large."""
+        if len(self) > MEMO:
+            self.clear()
+        return self
+
     def __missing__(self, word: str) -> int:
         plain = word.strip(".,;:!?\"'()")
         value = xxhash.xxh3_64_intdigest(plain.encode("utf-8", "surrogatepass")) & ~1 | (plain in self.common)
@@ -88,21 +95,39 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as hexadecimal digits; '' for null and for a text without words."""
 
-    @F.pandas_udf("string")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _WordHashes()
         for batch in batches:
-            known = _WordHashes()
-            yield pd.Series([to_text(spots(t, known)) for t in batch], dtype="object")
+            yield pa.array([to_text(spots(t.as_py(), known.bounded())) for t in batch], pa.string())
 
     return of(F.coalesce(text, F.lit("")))
 
 
-def similarity(a: Column, b: Column, at_least: float = 0.0) -> Column:
-    """Likeness, 0 to 1, of two fingerprint columns."""
+def compare(text: Column, edited: Column, other: Column) -> Column:
+    """Fingerprints a text and an edited version, and rates how like it the version and another text are.
 
-    @F.pandas_udf("double")
-    def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets = ([np.frombuffer(bytes.fromhex(x), ">u4") for x in side] for side in (left, right))
-        return pd.Series([likeness(x, y, at_least) for x, y in zip(*sets)], dtype="float64")
+    A struct of fingerprint, edited_fingerprint, near_edited and near_other. Null counts as empty.
+    Where ``other`` is the ``text`` of the row that follows, it is fingerprinted only once.
+    """
 
-    return of(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    @F.arrow_udf("fingerprint string, edited_fingerprint string, near_edited double, near_other double")
+    def of(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, last, last_spots = _WordHashes(), "", spots("")
+        for batch in batches:
+            columns: list[list] = [[], [], [], []]
+            for row in zip(*batch):
+                own, changed, another = (x.as_py() for x in row)
+                known.bounded()
+                own_spots = last_spots if own == last else spots(own, known)
+                changed_spots = spots(changed, known)
+                last, last_spots = another, spots(another, known)
+                values = to_text(own_spots), to_text(changed_spots), likeness(own_spots, changed_spots), likeness(own_spots, last_spots)
+                for column, value in zip(columns, values):
+                    column.append(value)
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64(), pa.float64()))],
+                ["fingerprint", "edited_fingerprint", "near_edited", "near_other"],
+            )
+
+    return of(*[F.coalesce(c, F.lit("")) for c in (text, edited, other)])

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketworks.llm.spot_signatures import fingerprint, likeness, similarity, spots, to_text
+from basketworks.llm.spot_signatures import compare, fingerprint, likeness, spots, to_text
 from basketworks.llm.training_order import END, in_training_order, read_from, texts_of, write_shards
 
 from tests.llm.conftest import prose
@@ -33,9 +33,13 @@ def test_likeness_is_jaccard_of_the_sets():
 
 
 def test_fingerprint_columns(docs, odd_docs, no_docs, rows):
-    got = {r["doc_id"]: r for r in docs.select("doc_id", fingerprint(F.col("text")).alias("f")).withColumn("same", similarity(F.col("f"), F.col("f"))).collect()}
-    assert all(got[r[0]]["f"] == to_text(spots(r[1])) and got[r[0]]["same"] == 1 for r in rows)
-    assert all(bool(got[r[0]]["f"]) == bool((r[1] or "").split()) for r in rows)
+    compared = docs.select("doc_id", fingerprint(F.col("text")).alias("f"), compare(F.col("text"), F.upper("text"), F.col("source")).alias("c"))
+    got = {r["doc_id"]: r for r in compared.collect()}
+    for doc_id, text, _, source in rows:
+        row = got[doc_id]
+        assert row["f"] == row["c"]["fingerprint"] == to_text(spots(text)) and bool(row["f"]) == bool((text or "").split())
+        assert row["f"] == row["c"]["edited_fingerprint"] and row["c"]["near_edited"] == 1
+        assert row["c"]["near_other"] == likeness(spots(text), spots(source))
     assert odd_docs.withColumn("fingerprint", fingerprint(F.col("text"))).count() == 5
     assert no_docs.select(fingerprint(F.col("text"))).count() == 0
 
