@@ -5,8 +5,8 @@ length. A keyed permutation gives every sequence its slot in the training order.
 shard s // stride at row s % stride, so a training run reads shards one after the other, and one
 that stopped at a slot finds its place again by division.
 
-The ids are those of the UTF-8 bytes, 0 to 255, and 256 marks the end of a document. They need no
-tokenizer and give every text back exactly. They are stored as little-endian 16-bit numbers.
+The ids are the UTF-8 bytes themselves, and 255, which no UTF-8 text contains, marks the end of a
+document. They need no tokenizer, give every text back exactly and take one byte each.
 """
 
 from __future__ import annotations
@@ -21,24 +21,21 @@ from pyspark.sql import functions as F
 from basketworks.llm.batches import BATCH_BYTES, batch_count
 from basketworks.llm.permutation import permute
 
-END = 256
+END = 255
 LENGTH = 1_024
 STRIDE = 8_192
 ORDER_KEY = 77
 
 
 def byte_ids(texts: list[str | None]) -> np.ndarray:
-    """Ids of all texts, each with its end mark. No UTF-8 text holds the byte 0xFF."""
-    joined = b"".join((t or "").encode("utf-8") + b"\xff" for t in texts)
-    ids = np.frombuffer(joined, np.uint8).astype("<u2")
-    ids[ids == 0xFF] = END
-    return ids
+    """Ids of all texts, each with its end mark."""
+    return np.frombuffer(b"".join((t or "").encode("utf-8") + bytes([END]) for t in texts), np.uint8)
 
 
 def texts_of(ids: np.ndarray) -> list[str]:
     """The texts that an unbroken run of ids stands for; a part after the last end mark is dropped."""
     ends = np.flatnonzero(ids == END)
-    return [ids[a:b].astype(np.uint8).tobytes().decode("utf-8") for a, b in zip(np.r_[0, ends + 1], ends)]
+    return [ids[a:b].tobytes().decode("utf-8") for a, b in zip(np.r_[0, ends + 1], ends)]
 
 
 def in_training_order(
@@ -46,7 +43,7 @@ def in_training_order(
 ) -> DataFrame:
     """One row per sequence: slot, shard, offset, sequence and tokens, sorted within shards.
 
-    ``tokens`` has 2 * ``length`` bytes. ``sequence`` numbers the sequences before shuffling, in
+    ``tokens`` has ``length`` bytes. ``sequence`` numbers the sequences before shuffling, in
     which order they spell out the documents batch by batch; only a batch's last one is filled up
     with end marks. Null texts count as empty and leave an end mark. All of a shard's rows are in
     one partition, so writing by shard gives one file each. An empty table gives no sequences.
@@ -62,10 +59,10 @@ def in_training_order(
     def cut(number: tuple, table: pa.Table) -> pa.Table:
         order = [("doc_id", "ascending"), ("text", "ascending")]
         stream = byte_ids(table.sort_by(order)["text"].to_pylist())
-        padded = np.full(-(-len(stream) // length) * length, END, "<u2")
+        padded = np.full(-(-len(stream) // length) * length, END, np.uint8)
         padded[: len(stream)] = stream
         sequence = first[number[0].as_py()] + np.arange(len(padded) // length)
-        tokens = pa.Array.from_buffers(pa.binary(2 * length), len(sequence), [None, pa.py_buffer(padded)])
+        tokens = pa.Array.from_buffers(pa.binary(length), len(sequence), [None, pa.py_buffer(padded)])
         return pa.table({"slot": permute(sequence, total, key), "sequence": sequence, "tokens": tokens.cast(pa.binary())})
 
     cut_up = rows.groupBy("batch").applyInArrow(cut, "slot bigint, sequence bigint, tokens binary")

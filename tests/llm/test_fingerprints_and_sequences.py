@@ -48,7 +48,7 @@ def test_sequences_give_every_text_back(docs, rows):
     got = in_training_order(docs, length=64, stride=100, batch_bytes=20_000).collect()
     assert sorted(r["slot"] for r in got) == list(range(len(got)))
     assert all((r["shard"], r["offset"]) == divmod(r["slot"], 100) for r in got) and [r["slot"] for r in got] != sorted(r["sequence"] for r in got)
-    stream = np.concatenate([np.frombuffer(r["tokens"], "<u2") for r in sorted(got, key=lambda r: r["sequence"])])
+    stream = np.concatenate([np.frombuffer(r["tokens"], np.uint8) for r in sorted(got, key=lambda r: r["sequence"])])
     texts = texts_of(stream)
     filler = len(texts) - len(rows)
     assert sorted(texts) == sorted([r[1] or "" for r in rows] + [""] * filler) and stream.max() == END
