@@ -91,8 +91,8 @@ def build_model(gram: np.ndarray, count: np.ndarray) -> SortedModel:
 
 def train(docs: DataFrame) -> SortedModel:
     """A model of all texts of ``docs``. At most 32**4 counts reach Spark's driver."""
-    counts = count_grams(docs).toPandas()
-    return build_model(counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64))
+    counts = count_grams(docs).toArrow()
+    return build_model(counts["gram"].to_numpy(), counts["n"].to_numpy())
 
 
 def log_perplexity(text: Column, model: SortedModel) -> Column:
