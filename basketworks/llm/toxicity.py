@@ -32,7 +32,9 @@ EDGE = " \t\r\n.,;:!?\"'()[]*$%&#|<>"
 #: zstandard looks for no match in the last bytes of a frame, so every window ends in the same filler.
 FILLER = b"\n" * 16
 LEVEL = 19
-MIN_CONTEXTS = 6
+#: A toxic passage occurs in this many contexts, and in one for every so many toxic rows.
+MIN_CONTEXTS = 5
+ROWS_PER_CONTEXT = 150
 MIN_RATIO = 10
 MARGINS = range(2, 7)
 MOST_HITS = 4
@@ -108,10 +110,13 @@ def train_toxicity(toxic: list[str], ordinary: list[str], base_rate: float) -> T
     """Fit on texts of both kinds. Without enough of either, every text scores the base rate."""
     unfit = ToxicityModel(b"", b"", 1, (min(base_rate, 0.29),))
     rng = random.Random(5)
+    unseen_toxic, unseen_ordinary = toxic[::4], ordinary[::4]
+    toxic, ordinary = ([t for i, t in enumerate(texts) if i % 4] for texts in (toxic, ordinary))
     bad, good = _contexts(toxic), _contexts(ordinary)
     scale = sum(good.values()) / max(1, sum(bad.values()))
+    least = max(MIN_CONTEXTS, len(toxic) // ROWS_PER_CONTEXT)
     marked = sorted(
-        w for w, n in bad.items() if len(w) > 2 and n >= MIN_CONTEXTS and n * scale >= MIN_RATIO * (good.get(w, 0) + 0.5)
+        w for w, n in bad.items() if len(w) > 2 and n >= least and n * scale >= MIN_RATIO * (good.get(w, 0) + 0.5)
     )
     common = sorted(w for w, n in good.items() if n >= 3 and w not in set(marked))
     if not marked or not common:
@@ -126,10 +131,10 @@ def train_toxicity(toxic: list[str], ordinary: list[str], base_rate: float) -> T
         return unfit
     best: tuple[float, ToxicityModel] | None = None
     scorer = ToxicityModel(*dictionaries, 1, (0.0,)).scorer()
-    prior = base_rate * len(ordinary) / max(1e-9, (1 - base_rate) * len(toxic))
+    prior = base_rate * len(unseen_ordinary) / max(1e-9, (1 - base_rate) * len(unseen_toxic))
     for margin in MARGINS:
         counts = [[0.0, 0.0] for _ in range(MOST_HITS + 1)]
-        for kind, texts in enumerate((ordinary, toxic)):
+        for kind, texts in enumerate((unseen_ordinary, unseen_toxic)):
             for text in texts:
                 counts[min(scorer.hits(text, margin), MOST_HITS)][kind] += prior if kind else 1.0
         chances, top = [], 0.0
