@@ -7,7 +7,7 @@ and the transaction feed reduced to its best line per (order, product name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks import schemas
@@ -56,24 +56,22 @@ def keep_best_lines(feed: DataFrame) -> DataFrame:
     """Drop null order ids, then keep the highest-revenue line per (order_id, product name).
 
     The product name is compared trimmed and ignoring case, and null names form one
-    group. Revenue counts null as 0. Ties go to the line that is smallest in its
+    group. Revenue counts null as 0. Ties go to the line that is smallest in its other
     columns in feed order (nulls first), so the winner never depends on partitioning.
-    The best line is a minimum over a struct (negated revenue, then every column as
-    a (present, value) pair), computed as a grouped aggregate: Spark combines it
-    map-side, so even a key repeated across a large share of the feed never
-    reaches one task whole.
+    Spark keeps the first line per key of every map task before the shuffle, so a key
+    repeated across a large share of the feed never reaches one task whole.
     """
-    cols = feed.columns
-    rank = F.struct(
-        (-F.coalesce(F.col("revenue"), F.lit(0))).alias("_neg_revenue"),
-        *[F.struct(F.col(c).isNotNull().alias("p"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(cols)],
+    others = [F.col(c).asc_nulls_first() for c in feed.columns if c != "revenue"]
+    key = Window.partitionBy("order_id", "_line_key").orderBy(
+        F.coalesce(F.col("revenue"), F.lit(0)).desc(), *others, F.col("revenue").asc_nulls_first()
     )
-    best = (
+    return (
         feed.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id", ci_key(trim_spaces("product_name")).alias("_line_key"))
-        .agg(F.min(rank).alias("_best"))
+        .withColumn("_line_key", ci_key(trim_spaces("product_name")))
+        .withColumn("_rank", F.row_number().over(key))
+        .filter("_rank = 1")
+        .drop("_line_key", "_rank")
     )
-    return best.select(*[F.col(f"_best._o{i}.v").alias(c) for i, c in enumerate(cols)])
 
 
 def silver_transactions(bronze: DataFrame) -> DataFrame:

@@ -105,13 +105,13 @@ def constraint_violations(gold: dict[str, DataFrame]) -> DataFrame:
             rows.append(_row(table, "length", df.agg(F.count_if(too_long).alias("n"))))
         if table in FOREIGN_KEYS:
             probe = df
-            dangling = F.lit(False)
+            dangling = F.lit(0)
             for i, (col, (target, target_col)) in enumerate(FOREIGN_KEYS[table].items()):
                 marker = f"_hit{i}"
                 refs = gold[target].select(C(target_col).alias(col)).distinct().withColumn(marker, F.lit(True))
                 probe = probe.join(refs, col, "left")
-                dangling = dangling | (C(col).isNotNull() & C(marker).isNull())
-            rows.append(_row(table, "foreign_key", probe.agg(F.count_if(dangling).alias("n"))))
+                dangling = dangling + (C(col).isNotNull() & C(marker).isNull()).cast("int")
+            rows.append(_row(table, "foreign_key", probe.agg(F.sum(dangling).alias("n"))))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 

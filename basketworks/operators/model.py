@@ -99,8 +99,12 @@ GOLD_SCHEMAS = {
 
 
 def empty(spark: SparkSession, table: str) -> DataFrame:
-    """An empty gold table, the 'previous' of a first load."""
-    return spark.createDataFrame([], T._parse_datatype_string(GOLD_SCHEMAS[table]))
+    """An empty gold table, the 'previous' of a first load.
+
+    The optimizer can see that it is empty, so a first load plans no merge joins.
+    """
+    fields = T._parse_datatype_string(GOLD_SCHEMAS[table]).fields
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def _previous(silver: DataFrame, table: str, previous: DataFrame | None) -> DataFrame:

@@ -65,9 +65,9 @@ def revenue_by_month_source(g) -> DataFrame:
 
 def average_price(g) -> DataFrame:
     """Mean of revenue / quantity per product; lines with quantity 0 give no value."""
-    unit = F.try_divide(C("revenue"), F.when(C("quantity") != 0, C("quantity")))
+    unit = F.try_divide(C("revenue").cast("double"), F.when(C("quantity") != 0, C("quantity")))
     return g["fact_order_line"].groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.avg(unit).cast("double").alias("average_price")
+        F.count(F.lit(1)).alias("line_count"), F.avg(unit).alias("average_price")
     )
 
 

@@ -55,8 +55,8 @@ def test_account_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
-    lines = prepare.drop_test_accounts(prepare.product_rows(_export(spark, folder)))
-    names = lines.select("product_name").distinct()
+    """Category of every name sold, names that only test accounts bought included."""
+    names = prepare.product_rows(_export(spark, folder)).select("product_name").distinct()
     return prepare.apply_taxonomy(
         names.withColumn("product_category", F.lit(None).cast("string")), tables.taxonomy(spark, folder)
     ).select("product_name", C("product_category").alias("category"), "sub_category")

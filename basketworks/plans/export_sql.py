@@ -80,7 +80,7 @@ TEST_ACCOUNT_EMAILS = f"""SELECT customer_email, CAST(count(*) AS BIGINT) AS row
 WHERE {_IS_TEST} GROUP BY customer_email"""
 
 PRODUCT_TAXONOMY = f"""SELECT n.product_name, coalesce(t.category, 'Khác') AS category, coalesce(t.sub_category, 'Khác') AS sub_category
-FROM (SELECT DISTINCT product_name FROM ({PRODUCT_LINES}) WHERE NOT {_IS_TEST}) n
+FROM (SELECT DISTINCT product_name FROM ({PRODUCT_LINES})) n
 LEFT JOIN {_TAXONOMY} t ON t.k = {_KEY.replace('product_name', 'n.product_name')}"""
 
 DISTINCT_PRODUCT_SAMPLE = f"""SELECT DISTINCT product_name, product_category FROM ({PRODUCT_LINES})

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from basketworks import schemas
-from basketworks.operators import cleanse, merge, model, prepare, quality
+from basketworks.operators import cleanse, constraints, merge, model, prepare, quality, reports
 from basketworks.functions.text import first_words
 from tests.fixtures import line
 
@@ -129,3 +129,23 @@ def test_hot_key_keeps_the_best_line(spark):
     )
     best = cleanse.silver_transactions(copies.repartition(16)).collect()
     assert [(r.revenue, r.version, r.product_name) for r in best] == [(Decimal("150.00"), "v9", "hot item")]
+
+
+def test_average_price_of_large_amounts(spark):
+    lines = [(1, 1, 1, Decimal(9 * 10**15)), (2, 1, 1, Decimal(9 * 10**15)), (3, 2, 1, Decimal(2 * 10**12)), (4, 2, 0, Decimal(5))]
+    fact = spark.createDataFrame(lines, "order_id long, product_id long, quantity long, revenue decimal(18,2)")
+    got = {r.product_id: (r.line_count, r.average_price) for r in reports.average_price({"fact_order_line": fact}).collect()}
+    assert got == {1: (2, 9e15), 2: (2, 2e12)}
+
+
+def test_each_broken_reference_counts(spark):
+    gold = {t: model.empty(spark, t) for t in model.GOLD_SCHEMAS}
+    gold["fact_gift"] = spark.createDataFrame([(1, 5, 6), (2, None, 7)], "fact_gift_id long, order_id long, gift_id long")
+    counts = {(r["table"], r["check"]): r["violations"] for r in constraints.constraint_violations(gold).collect()}
+    assert counts["fact_gift", "foreign_key"] == 3
+
+
+def test_a_null_revenue_ties_with_zero(spark):
+    rows = [line(1, "A", None, version="v2"), line(1, "A", 0, version="v1")]
+    best = cleanse.keep_best_lines(spark.createDataFrame(rows, schemas.TRANSACTION_FEED)).collect()
+    assert [r.version for r in best] == ["v1"]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from basketworks.operators import basket
+from pyspark.sql import functions as F
+
+from basketworks.operators import basket, model
 from basketworks.plans import export_queries, layers, quality_queries
 
 
@@ -41,7 +43,12 @@ def test_filters_reach_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(order_id)" in text
 
 
-def test_silver_dedup_is_an_aggregate(spark, small):
+def test_silver_dedup_limits_each_key_before_the_shuffle(spark, small):
     text = plan_text(quality_queries.silver_transactions(spark, small))
-    assert "Window" not in text
-    assert "partial_min" in text
+    assert text.count("WindowGroupLimit") >= 2 and "Partial" in text
+
+
+def test_a_first_load_merges_with_nothing(spark):
+    silver = {name: spark.createDataFrame([], schema) for name, schema in (("t", "branch string"),)}
+    text = plan_text(silver["t"].join(model.empty(spark, "dim_region"), silver["t"]["branch"] == F.col("region_name"), "left_anti"))
+    assert "Join" not in text
