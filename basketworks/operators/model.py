@@ -11,12 +11,15 @@ by its smallest spelling; ids of new rows follow the lower-cased natural key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketworks.functions.text import ci_key
 from basketworks.operators.merge import DimensionSpec, assign_keys, insert_new, upsert
+from basketworks.session import stored
 
 C = F.col
 
@@ -73,6 +76,20 @@ GIFT = _spec(
 
 SPECS = {s.name: s for s in [REGION, PROVINCE, DISTRICT, CUSTOMER, MANUFACTURER, CATEGORY, DATE, PRODUCT, ORDER, GIFT]}
 
+# Columns that a later load may overwrite, and how their nulls compare.
+TRACKED = {
+    "dim_customer": {"customer_name": "text"},
+    "dim_product": {"category_id": "id", "manufacturer_id": "id"},
+    "dim_order": {
+        "date_id": "id",
+        "customer_id": "id",
+        "district_id": "id",
+        "traffic_source": "text",
+        "order_status": "text",
+        "payment_method": "text",
+    },
+}
+
 GOLD_SCHEMAS = {
     "dim_region": "region_id bigint, region_name string",
     "dim_province": "province_id bigint, province_name string, region_id bigint",
@@ -173,7 +190,7 @@ def customer_candidates(silver: DataFrame) -> DataFrame:
 
 def dim_customer(silver: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     return upsert(
-        _previous(silver, "dim_customer", previous), customer_candidates(silver), CUSTOMER, {"customer_name": "text"}
+        _previous(silver, "dim_customer", previous), customer_candidates(silver), CUSTOMER, TRACKED["dim_customer"]
     )
 
 
@@ -217,10 +234,52 @@ def dim_date(silver: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     return insert_new(_previous(silver, "dim_date", previous), calendar_rows(days), DATE)
 
 
+PRODUCT_KEY = ["pk_name", "pk_version"]
+
+
+def with_product_key(lines: DataFrame) -> DataFrame:
+    """Add the product's natural key: name and version ignoring case, a null version as ''."""
+    return lines.withColumns(
+        {"pk_name": ci_key("product_name"), "pk_version": ci_key(F.coalesce(C("version"), F.lit("")))}
+    )
+
+
+def proves_product() -> Column:
+    """True for a line that makes its product known: sold, with a category and a known maker."""
+    return (
+        (C("quantity") > 0)
+        & (C("revenue") > 0)
+        & C("product_category").isNotNull()
+        & C("manufacturer").isNotNull()
+        & (C("manufacturer") != "--")
+    )
+
+
+def known_products(silver: DataFrame) -> DataFrame:
+    """(pk_name, pk_version, product_name): every product, shown by its smallest spelling."""
+    lines = with_product_key(silver.filter(proves_product() & C("product_name").isNotNull()))
+    return lines.groupBy(*PRODUCT_KEY).agg(F.min("product_name").alias("product_name"))
+
+
+def order_heads(silver: DataFrame, **attributes: Column) -> DataFrame:
+    """One row per order with ``attributes`` of its first line by product name
+    (null first, then lower-cased, then binary). Aggregated with a min over a
+    struct, so Spark combines map-side instead of sorting whole orders."""
+    first = F.min(
+        F.struct(
+            C("product_name").isNotNull().alias("_has_name"),
+            ci_key("product_name").alias("_name_key"),
+            C("product_name").alias("_name"),
+            *[value.alias(name) for name, value in attributes.items()],
+        )
+    )
+    return silver.groupBy("order_id").agg(first.alias("_first")).select("order_id", *[C(f"_first.{a}") for a in attributes])
+
+
 def product_candidates(silver: DataFrame, category: DataFrame, manufacturer: DataFrame) -> DataFrame:
     """One row per (name, version) sold with quantity and revenue above 0 and a known
     category and maker, with its most frequent (category, maker) pair."""
-    lines = silver.filter((C("quantity") > 0) & (C("revenue") > 0)).select(
+    lines = silver.filter(proves_product()).select(
         "product_name",
         F.coalesce(C("version"), F.lit("")).alias("version"),
         ci_key("product_category").alias("_cat_key"),
@@ -257,29 +316,22 @@ def dim_product(
         _previous(silver, "dim_product", previous),
         product_candidates(silver, category, manufacturer),
         PRODUCT,
-        {"category_id": "id", "manufacturer_id": "id"},
+        TRACKED["dim_product"],
     )
 
 
 def order_candidates(silver: DataFrame, customer: DataFrame, district: DataFrame, province: DataFrame) -> DataFrame:
-    """One row per order with the attributes of its first line by product name
-    (null first, then lower-cased, then binary). Aggregated with a min over a
-    struct, so Spark combines map-side instead of sorting whole orders."""
-    first = F.min(
-        F.struct(
-            C("product_name").isNotNull().alias("has_name"),
-            ci_key("product_name").alias("name_key"),
-            C("product_name").alias("name"),
-            C("date").alias("date"),
-            ci_key("customer_email").alias("email_key"),
-            ci_key("district").alias("district_key"),
-            ci_key("province").alias("province_key"),
-            C("traffic_source").alias("traffic_source"),
-            C("order_status").alias("order_status"),
-            C("payment_method").alias("payment_method"),
-        )
+    """One row per order, its attributes those of its first line (see ``order_heads``)."""
+    orders = order_heads(
+        silver,
+        date=C("date"),
+        email_key=ci_key("customer_email"),
+        district_key=ci_key("district"),
+        province_key=ci_key("province"),
+        traffic_source=C("traffic_source"),
+        order_status=C("order_status"),
+        payment_method=C("payment_method"),
     )
-    orders = silver.groupBy("order_id").agg(first.alias("f")).select("order_id", "f.*")
     customers = customer.select("customer_id", ci_key("customer_email").alias("email_key"))
     places = (
         district.join(province.select("province_id", "province_name"), "province_id")
@@ -301,16 +353,6 @@ def order_candidates(silver: DataFrame, customer: DataFrame, district: DataFrame
     )
 
 
-ORDER_TRACKED = {
-    "date_id": "id",
-    "customer_id": "id",
-    "district_id": "id",
-    "traffic_source": "text",
-    "order_status": "text",
-    "payment_method": "text",
-}
-
-
 def dim_order(
     silver: DataFrame,
     customer: DataFrame,
@@ -322,7 +364,7 @@ def dim_order(
         _previous(silver, "dim_order", previous),
         order_candidates(silver, customer, district, province),
         ORDER,
-        ORDER_TRACKED,
+        TRACKED["dim_order"],
     )
 
 
@@ -333,19 +375,8 @@ def dim_gift(gifts: DataFrame, previous: DataFrame | None = None) -> DataFrame:
 
 def fact_order_line(silver: DataFrame, product: DataFrame) -> DataFrame:
     """Measures of every silver line whose (name, version) is a known product."""
-    products = product.select(
-        "product_id", ci_key("product_name").alias("_pk_name"), ci_key("version").alias("_pk_version")
-    )
-    lines = silver.select(
-        "order_id",
-        ci_key("product_name").alias("_pk_name"),
-        ci_key(F.coalesce(C("version"), F.lit(""))).alias("_pk_version"),
-        "quantity",
-        "revenue",
-        "discount_amount",
-        "amount_received",
-    )
-    return lines.join(products, ["_pk_name", "_pk_version"]).select(
+    products = with_product_key(product).select("product_id", *PRODUCT_KEY)
+    return with_product_key(silver).join(products, PRODUCT_KEY).select(
         "order_id", "product_id", "quantity", "revenue", "discount_amount", "amount_received"
     )
 
@@ -365,6 +396,37 @@ def fact_gift(gifts: DataFrame, gift: DataFrame, order: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_values(previous: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:
+    """Every customer, product and order value that a later load changed, old beside new.
+
+    (dimension, id, attribute, old_value, new_value), values as text. Only rows that
+    both versions hold count, and a move between null and '' is no change.
+    """
+    changes = []
+    for dimension, id_col in (("customer", "customer_id"), ("product", "product_id"), ("order", "order_id")):
+        table = f"dim_{dimension}"
+        columns = TRACKED[table]
+        sides = [
+            version[table].select(
+                C(id_col).alias("id"), F.array(*[C(c).cast("string") for c in columns]).alias(alias)
+            )
+            for version, alias in ((previous, "_old"), (current, "_new"))
+        ]
+        names = F.array(*[F.lit(c) for c in columns])
+        rows = sides[0].join(sides[1], "id").select("id", F.explode(F.arrays_zip(names.alias("attribute"), "_old", "_new")).alias("v"))
+        changes.append(
+            rows.select(
+                F.lit(dimension).alias("dimension"),
+                "id",
+                C("v.attribute").alias("attribute"),
+                C("v._old").alias("old_value"),
+                C("v._new").alias("new_value"),
+            )
+        )
+    changed = F.coalesce(C("old_value"), F.lit("")) != F.coalesce(C("new_value"), F.lit(""))
+    return reduce(DataFrame.unionByName, changes).filter(changed)
+
+
 REBUILT_FROM_SILVER = {"dim_date", "dim_order", "fact_order_line"}
 
 
@@ -424,7 +486,7 @@ class GoldModel:
             # Tables with surrogate ids are materialized while their keys are assigned; the
             # others would be re-planned in every branch of a report that uses them twice.
             if self.materialize and name in REBUILT_FROM_SILVER:
-                table = table.checkpoint(eager=True)
+                table = stored(table, name)
             self._built[name] = table
         return self._built[name]
 

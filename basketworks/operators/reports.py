@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworks.functions.numbers import rounded_percent
-from basketworks.functions.text import is_active_status
+from basketworks.functions.text import ci_key, is_active_status
+from basketworks.operators.model import region_of
 
 C = F.col
 
@@ -44,16 +45,30 @@ def flat_sales(g) -> DataFrame:
     )
 
 
-def order_products(g) -> DataFrame:
+def order_products(fact: DataFrame, product: DataFrame, category: DataFrame, manufacturer: DataFrame,
+                   order: DataFrame, date: DataFrame) -> DataFrame:
     """Product lines of active orders with product, category, maker and order date."""
-    return flat_sales(g).filter(is_active_status("order_status")).select(
-        "order_id", "product_name", "version", "category_name", "manufacturer_name", "date", "year", "month_name"
+    products = product.join(category, "category_id", "left").join(manufacturer, "manufacturer_id", "left")
+    active = order.filter(is_active_status("order_status")).select("order_id", "date_id")
+    return (
+        fact.select("order_id", "product_id")
+        .join(active, "order_id")
+        .join(date.select("date_id", "date", "year", "month_name"), "date_id", "left")
+        .join(products, "product_id", "left")
+        .select("order_id", "product_name", "version", "category_name", "manufacturer_name", "date", "year", "month_name")
     )
 
 
-def revenue_by_month_source(g) -> DataFrame:
-    lines = flat_sales(g).filter(is_active_status("order_status"))
-    return lines.groupBy("year", F.month("date").alias("month"), "traffic_source").agg(
+def revenue_by_month_source(lines: DataFrame, order: DataFrame) -> DataFrame:
+    """Monthly sales of active orders per traffic source, from order lines and their
+    orders' (date_id, traffic_source, order_status)."""
+    active = order.filter(is_active_status("order_status")).select(
+        "order_id",
+        F.floor(C("date_id") / 10000).cast("int").alias("year"),
+        F.floor(C("date_id") / 100 % 100).cast("int").alias("month"),
+        "traffic_source",
+    )
+    return lines.join(active, "order_id").groupBy("year", "month", "traffic_source").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
@@ -63,6 +78,47 @@ def revenue_by_month_source(g) -> DataFrame:
     )
 
 
+PLACES = ["region_name", "province_name", "district_name"]
+
+
+def regional_sales(silver: DataFrame) -> DataFrame:
+    """Active sales per region, province and district, with subtotals and a grand total.
+
+    ``level`` names what a row sums ('district', 'province', 'region' or 'total'), which
+    tells a subtotal from a place whose name is missing. Names compare ignoring case.
+    Lines are summed per order and place first, so the four levels expand those sums.
+    """
+    keys = [f"_{c}" for c in PLACES]
+    measures = ["lines", "quantity", "revenue", "discount_amount", "amount_received"]
+    placed = silver.filter(is_active_status("order_status")).select(
+        "order_id", "quantity", "revenue", "discount_amount", "amount_received", F.lit(1).alias("lines"),
+        region_of("branch").alias("region_name"), C("province").alias("province_name"), C("district").alias("district_name"),
+    )
+    per_order = placed.groupBy("order_id", *[ci_key(c).alias(k) for c, k in zip(PLACES, keys)]).agg(
+        *[F.min(c).alias(c) for c in PLACES], *[F.sum(m).alias(m) for m in measures]
+    )
+    # Bits of the grouping id, from the region's down, are set where a row sums over that place.
+    summed = per_order.rollup(*keys).agg(
+        F.grouping_id().alias("_over"),
+        F.count_distinct("order_id").alias("orders"),
+        *[F.sum(m).alias(m) for m in measures],
+        *[F.min(c).alias(c) for c in PLACES],
+    )
+    shown = {
+        c: F.when(C("_over").bitwiseAND(4 >> i) == 0, F.min(c).over(Window.partitionBy(k, C("_over").bitwiseAND(4 >> i))))
+        for i, (c, k) in enumerate(zip(PLACES, keys))
+    }
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "district", 1, "province", 3, "region", 7, "total")]), C("_over").cast("int"))
+    return summed.select(
+        level.alias("level"),
+        *[name.alias(c) for c, name in shown.items()],
+        "orders",
+        C("lines").cast("bigint").alias("lines"),
+        C("quantity").cast("bigint").alias("quantity"),
+        *[C(m).cast("decimal(28,2)").alias(m) for m in measures[2:]],
+    )
+
+
 def average_price(g) -> DataFrame:
     """Mean of revenue / quantity per product; lines with quantity 0 give no value."""
     unit = F.try_divide(C("revenue").cast("double"), F.when(C("quantity") != 0, C("quantity")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketworks.operators import basket, constraints, reports
+from basketworks.operators import basket, constraints, model, reports
 from basketworks.plans import layers
 
 
@@ -49,7 +50,7 @@ def dim_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_gift(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold_table(spark, folder, "dim_gift")
+    return model.dim_gift(layers.silver(spark, folder)["gifts"])
 
 
 def fact_order_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +86,22 @@ def frequent_itemsets(spark: SparkSession, folder: str, min_orders: int = 20) ->
     return basket.frequent_itemsets(layers.baskets(spark, folder), min_orders)
 
 
+def association_rules(spark: SparkSession, folder: str, min_orders: int = 20) -> DataFrame:
+    """What customers who bought several items together also bought."""
+    return basket.association_rules(layers.baskets(spark, folder), min_orders)
+
+
+def basket_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The items each active order's customer is most likely to want next."""
+    return basket.recommendations(layers.baskets(spark, folder), k)
+
+
 def order_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.order_products(layers.gold(spark, folder))
+    g = layers.gold(spark, folder)
+    orders = model.order_heads(g.silver, date_id=model.date_id("date"), order_status=F.col("order_status"))
+    return reports.order_products(
+        g["fact_order_line"], g["dim_product"], g["dim_category"], g["dim_manufacturer"], orders, g["dim_date"]
+    )
 
 
 def average_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +113,21 @@ def flat_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_month_source(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_month_source(layers.gold(spark, folder))
+    """Monthly revenue of active orders per traffic source, over lines of known products."""
+    silver = layers.silver(spark, folder, materialize=True)["transactions"]
+    orders = model.order_heads(
+        silver, date_id=model.date_id("date"), traffic_source=F.col("traffic_source"), order_status=F.col("order_status")
+    )
+    products = model.known_products(silver)
+    lines = model.with_product_key(silver).join(products, model.PRODUCT_KEY, "left_semi").select(
+        "order_id", "quantity", "revenue", "discount_amount", "amount_received"
+    )
+    return reports.revenue_by_month_source(lines, orders)
+
+
+def regional_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of active orders by selling region, province and district, with subtotals."""
+    return reports.regional_sales(layers.silver(spark, folder)["transactions"])
 
 
 def shipping_fee_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -250,3 +250,41 @@ SHIPPING_FEE_COVERAGE = _with(
     f"""SELECT CAST(n AS BIGINT) AS orders, CAST(k AS BIGINT) AS orders_with_fee, {ratio('k * 100', 'n', 1, 5)} AS pct
 FROM (SELECT count(*) AS n, count(*) FILTER (WHERE order_id IN (SELECT order_id FROM silver_shipping)) AS k FROM dim_order)"""
 )
+
+BASKET_RECOMMENDATIONS = _with(
+    f"""SELECT order_id, CAST(rank AS INT) AS rank, i.item, w.item AS because_of, confidence
+FROM (
+    SELECT order_id, partner, because, confidence,
+        row_number() OVER (PARTITION BY order_id ORDER BY confidence DESC, partner) AS rank
+    FROM (
+        SELECT b.order_id, d.partner, b.item_key AS because, d.confidence,
+            row_number() OVER (PARTITION BY b.order_id, d.partner ORDER BY d.confidence DESC, b.item_key) AS r
+        FROM basket b JOIN (
+            SELECT s.item_key, s.partner, {ratio('s.n', 'i.item_orders')} AS confidence
+            FROM (SELECT key_a AS item_key, key_b AS partner, n FROM pair UNION ALL SELECT key_b, key_a, n FROM pair) s
+            JOIN item i USING (item_key)
+        ) d USING (item_key)
+        WHERE NOT EXISTS (SELECT 1 FROM basket h WHERE h.order_id = b.order_id AND h.item_key = d.partner)
+    ) WHERE r = 1
+) JOIN item i ON i.item_key = partner JOIN item w ON w.item_key = because
+WHERE rank <= 5"""
+)
+REGIONAL_SALES_REPORT = _with(
+    f"""SELECT level, r.name AS region_name, p.name AS province_name, d.name AS district_name,
+    orders, lines, quantity, revenue, discount_amount, amount_received
+FROM (
+    SELECT CASE grouping(rk, pk, dk) WHEN 0 THEN 'district' WHEN 1 THEN 'province' WHEN 3 THEN 'region' ELSE 'total' END AS level,
+        rk, pk, dk, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+        CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue,
+        CAST(sum(discount_amount) AS DECIMAL(28,2)) AS discount_amount, CAST(sum(amount_received) AS DECIMAL(28,2)) AS amount_received
+    FROM active_tx GROUP BY ROLLUP (rk, pk, dk)
+)
+LEFT JOIN (SELECT rk, min(region) AS name FROM active_tx GROUP BY 1) r USING (rk)
+LEFT JOIN (SELECT pk, min(province) AS name FROM active_tx GROUP BY 1) p USING (pk)
+LEFT JOIN (SELECT dk, min(district) AS name FROM active_tx GROUP BY 1) d USING (dk)""",
+    SILVER_CTES + f""",
+active_tx AS (
+    SELECT *, {_REGION} AS region, lower({_REGION}) AS rk, lower(province) AS pk, lower(district) AS dk
+    FROM silver_tx WHERE {active('order_status')}
+)""",
+)

@@ -1,7 +1,7 @@
 """Building the bronze, silver and gold layers in memory from a data folder.
 
-Bronze is the feeds as read. Silver is checkpointed once when several gold
-tables will read it, so the deduplicating window runs once per job.
+Bronze is the feeds as read. Silver transactions are stored once when several
+tables will read them, so the deduplicating window runs once per job.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.operators import basket, cleanse, model
-from basketworks.session import ensure_checkpoint_dir
+from basketworks.session import stored
 from basketworks.sources import tables
 
 
@@ -28,8 +28,7 @@ def silver_from_bronze(layer: dict[str, DataFrame], materialize: bool = False) -
         "shipping": cleanse.silver_shipping(layer["shipping"]),
     }
     if materialize:
-        ensure_checkpoint_dir(out["transactions"].sparkSession)
-        out = {k: v.checkpoint(eager=True) for k, v in out.items()}
+        out["transactions"] = stored(out["transactions"], "silver")
     return out
 
 
@@ -44,19 +43,25 @@ def gold_from_silver(
 
 
 def gold(spark: SparkSession, folder: str, materialize: bool = False) -> model.GoldModel:
-    """The gold model of a first load. ``materialize`` checkpoints the tables built
+    """The gold model of a first load. ``materialize`` stores the tables built
     without surrogate keys, for reports that read a table more than once."""
     return gold_from_silver(silver(spark, folder, materialize=True), materialize=materialize)
 
 
-def baskets_of(g: model.GoldModel) -> DataFrame:
-    """Distinct (order_id, item_key, label) of active orders, checkpointed for reuse."""
-    lines = basket.basket_lines(g["fact_order_line"], g["dim_product"], g["dim_order"])
-    return lines.checkpoint(eager=True)
+def baskets_of(g: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (order_id, item_key, label) of a gold model's active orders, stored for reuse."""
+    return stored(basket.basket_lines(g["fact_order_line"], g["dim_product"], g["dim_order"]), "baskets")
+
+
+BASKET_COLUMNS = [
+    "order_id", "product_name", "version", "order_status", "product_category", "manufacturer", "quantity", "revenue",
+]
 
 
 def baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets_of(gold(spark, folder))
+    """The same of a first load, built from silver without assigning ids."""
+    lines = silver(spark, folder)["transactions"].select(*BASKET_COLUMNS)
+    return stored(basket.silver_basket_lines(stored(lines, "silver")), "baskets")
 
 
 def counts_of(gold: dict[str, DataFrame]) -> DataFrame:

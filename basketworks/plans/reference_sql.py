@@ -27,6 +27,8 @@ def reference_queries() -> dict[str, str]:
         "item_counts": gold_sql.ITEM_COUNTS,
         "pair_counts": gold_sql.PAIR_COUNTS,
         "product_pair_rules": gold_sql.PRODUCT_PAIR_RULES,
+        "basket_recommendations": gold_sql.BASKET_RECOMMENDATIONS,
+        "regional_sales_report": gold_sql.REGIONAL_SALES_REPORT,
         "flat_sales": gold_sql.FLAT_SALES,
         "order_products": gold_sql.ORDER_PRODUCTS,
         "revenue_by_month_source": gold_sql.REVENUE_BY_MONTH_SOURCE,

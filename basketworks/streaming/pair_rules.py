@@ -42,12 +42,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketworks import schemas
 from basketworks.functions.text import ci_key, first_words, is_active_status
-from basketworks.operators import basket, cleanse
+from basketworks.operators import basket, cleanse, model
+from basketworks.operators.model import PRODUCT_KEY
 from basketworks.sources import csv_feeds, storage
 
 C = F.col
 COMMIT_MARKER = "_COMMITTED"
-PRODUCT_KEY = ["pk_name", "pk_version"]
 
 STATE_SCHEMAS = {
     "lines": schemas.TRANSACTION_FEED,
@@ -112,26 +112,10 @@ def read_state(spark: SparkSession, version: str | None) -> dict[str, DataFrame]
     return state
 
 
-def _with_product_key(silver: DataFrame) -> DataFrame:
-    return silver.withColumns(
-        {"pk_name": ci_key("product_name"), "pk_version": ci_key(F.coalesce(C("version"), F.lit("")))}
-    )
-
-
-def _qualifying(silver: DataFrame) -> Column:
-    return (
-        (C("quantity") > 0)
-        & (C("revenue") > 0)
-        & C("product_category").isNotNull()
-        & C("manufacturer").isNotNull()
-        & (C("manufacturer") != "--")
-    )
-
-
 def _spelling_counts(lines: DataFrame, sign: int) -> DataFrame:
-    silver = _with_product_key(cleanse.clean_lines(lines))
+    silver = model.with_product_key(cleanse.clean_lines(lines))
     return (
-        silver.filter(_qualifying(silver))
+        silver.filter(model.proves_product())
         .groupBy(*PRODUCT_KEY, "product_name")
         .agg((F.count(F.lit(1)) * sign).alias("n"))
     )
@@ -143,16 +127,8 @@ def _membership(products: DataFrame) -> DataFrame:
 
 def _basket_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """(order_id, product key, item_key) of active orders' lines of existing products."""
-    silver = _with_product_key(cleanse.clean_lines(lines))
-    first = F.min(
-        F.struct(
-            C("product_name").isNotNull().alias("has_name"),
-            ci_key("product_name").alias("name_key"),
-            C("product_name").alias("name"),
-            C("order_status").alias("order_status"),
-        )
-    )
-    active = silver.groupBy("order_id").agg(first.alias("f")).filter(is_active_status("f.order_status")).select("order_id")
+    silver = model.with_product_key(cleanse.clean_lines(lines))
+    active = model.order_heads(silver, order_status=C("order_status")).filter(is_active_status("order_status"))
     members = _membership(products).filter("member").select(*PRODUCT_KEY)
     return (
         silver.join(active, "order_id", "left_semi")
@@ -224,7 +200,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, buckets: int =
     affected = touched
     if not flipped.isEmpty():
         # A product appeared or vanished: every order holding it changes its basket.
-        holders = _with_product_key(cleanse.clean_lines(read_buckets(spark, current, "lines"))).join(
+        holders = model.with_product_key(cleanse.clean_lines(read_buckets(spark, current, "lines"))).join(
             flipped, PRODUCT_KEY, "left_semi"
         )
         affected = touched.unionByName(holders.select("order_id")).distinct().checkpoint(eager=True)
