@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.functions.text import ci_key
+from basketworks.operators import model
 
 C = F.col
 
@@ -115,6 +116,16 @@ def constraint_violations(gold: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
+def faulty_orders(silver: DataFrame) -> DataFrame:
+    """(order_id, reasons): orders whose lines would break a gold rule, with every reason that applies."""
+    undated = model.order_heads(silver, date=C("date")).filter(C("date").isNull())
+    nameless = silver.filter(model.proves_product() & C("product_name").isNull())
+    faults = undated.select("order_id", F.lit("no order date").alias("reason")).unionByName(
+        nameless.select("order_id", F.lit("no product name").alias("reason"))
+    )
+    return faults.groupBy("order_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+
+
 class GoldConstraintError(RuntimeError):
     """A gold load found constraint violations and published nothing."""
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketworks import schemas
 from basketworks.functions.text import literal_alternation, spacing_insensitive_key, strip_unicode_space
@@ -58,11 +59,10 @@ EXPORT_HEADERS = {
     "Số lượng": "quantity",
     "Vận chuyển": "shipping_fee",
 }
-# Export columns that carry nothing the warehouse uses.
-UNUSED_COLUMNS = [
-    "year", "month", "parameter", "utm_campaign", "utm_content", "utm_medium", "utm_source", "utm_term",
-    "created_by", "page", "sale_channel", "sku", "payment_status", "order_count", "net_revenue",
-]
+# An export sheet's columns under their own headers.
+EXPORT_SHEET = T.StructType([T.StructField(header, schemas.EXPORT[name].dataType) for header, name in EXPORT_HEADERS.items()])
+# Export columns that neither the feed holds nor its traffic source is found from.
+UNUSED_COLUMNS = [c for c in schemas.EXPORT.fieldNames() if c not in schemas.TRANSACTION_FEED.fieldNames() and c != "referral"]
 
 SHIPPING_PLACEHOLDER = "--"
 # Tags that mark a gift line, matched anywhere in the name ignoring case.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.operators import prepare, quality
-from basketworks.sources import tables
+from basketworks.sources import tables, workbooks
 
 C = F.col
 
@@ -19,6 +19,14 @@ def export_transaction_feed(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.transaction_feed(_export(spark, folder), tables.taxonomy(spark, folder))
 
 
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction feed prepared straight from spreadsheet exports."""
+    files = tables.read_table(spark, folder, "export_workbooks").filter(C("file_name").endswith(".xlsx"))
+    lines = workbooks.workbook_rows(files.select(C("file_name").alias("path"), "content"), prepare.EXPORT_SHEET)
+    export = lines.transform(prepare.rename_headers).transform(prepare.drop_unused)
+    return prepare.transaction_feed(export, tables.taxonomy(spark, folder))
+
+
 def export_gift_feed(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.gift_rows(_export(spark, folder))
 

@@ -34,9 +34,7 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 def load_gold(spark: SparkSession, folder: str) -> DataFrame:
     """A first gold load from the folder's silver rows; (table, row_count) per gold table."""
     silver = layers.silver(spark, folder, materialize=True)
-    root = loads.gold_root(run_folder(spark, "warehouse"))
-    _, counts = loads.write_gold(spark, silver, root)
-    return loads._counts(spark, "table", counts)
+    return loads.write_gold(spark, silver, loads.gold_root(run_folder(spark, "warehouse")))
 
 
 def export_to_pair_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +43,6 @@ def export_to_pair_report(spark: SparkSession, folder: str) -> DataFrame:
     feeds_dir = os.path.join(work, "feeds")
     warehouse = os.path.join(work, "warehouse")
     loads.prepare_feeds(tables.order_export(spark, folder), tables.taxonomy(spark, folder), feeds_dir)
-    loads.daily_load(spark, feeds_dir, warehouse, previous_version=None).collect()
-    gold = loads.read_gold(spark, loads.current_gold(spark, loads.gold_root(warehouse)))
+    loads.daily_load(spark, feeds_dir, warehouse, previous_version=None)
+    gold = loads.read_gold(spark, loads.current_version(spark, loads.gold_root(warehouse)))
     return basket.pair_rules(layers.baskets_of(gold))

@@ -1,28 +1,32 @@
-"""The daily load: feeds to bronze, silver and gold, with all-or-nothing gold publishing.
+"""The daily load: feeds to bronze, silver and gold, each layer published all or nothing.
 
 Layout of a warehouse folder::
 
-    bronze/{transactions,gifts,shipping}     replaced by every bronze load
-    silver/{transactions,gifts,shipping}     replaced by every silver load
-    gold/<version>/<table> + _COMMITTED      one folder per gold load
+    bronze/<version>/{transactions,gifts,shipping} + _COMMITTED
+    silver/<version>/{transactions,gifts,shipping} + _COMMITTED
+    gold/<version>/<table> + _COMMITTED
+    quarantine/<version>/lines + _COMMITTED        only of loads that set orders aside
+
+Every load writes its tables into a new version folder and adds the ``_COMMITTED``
+marker last. Readers take the newest committed version, so they see either all new
+tables or all old ones, and a failed or stopped load leaves the previous version as
+it was. Superseded versions stay until the store's own clean-up removes them.
 
 A gold load builds its tables from silver (merged into the previous gold when
-there is one), writes each table into a new version folder and reads it back
-before the tables that refer to it are built, so ids are computed once and
-plans stay short. It then checks every constraint and only writes the
-``_COMMITTED`` marker when all counts are zero. Readers take the newest
-committed version, so they see either all new tables or all old ones, and a
-failed or stopped load leaves the previous gold as it was.
+there is one) and reads each back before the tables that refer to it are built, so
+ids are computed once and plans stay short. It is committed only when every
+constraint holds.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks import schemas
@@ -58,23 +62,47 @@ def prepare_feeds(export: DataFrame, taxonomy: DataFrame, out_dir: str) -> DataF
 
 
 def _write_parquet(df: DataFrame, path: str) -> int:
-    from pyspark.sql import Observation
-
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
 
 
-def load_bronze(spark: SparkSession, feeds_dir: str, warehouse: str) -> DataFrame:
-    """Typed copies of the three CSV feeds. Every feed is opened before any table is replaced."""
-    sources = {name: csv_feeds.read_csv(spark, os.path.join(feeds_dir, name), schemas.FEED_SCHEMAS[name]) for name in FEEDS}
-    counts = {name: _write_parquet(df, os.path.join(warehouse, "bronze", name)) for name, df in sources.items()}
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new version folder under ``root``, committed when the block ends well and removed if it fails."""
+    version = os.path.join(root, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    try:
+        yield version
+    except BaseException:
+        storage.delete_own(spark, version)
+        raise
+    storage.write_text(spark, os.path.join(version, COMMIT_MARKER), "")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version under ``root``, or None."""
+    committed = [v for v in storage.list_dirs(spark, root) if storage.exists(spark, os.path.join(root, v, COMMIT_MARKER))]
+    return os.path.join(root, committed[-1]) if committed else None
+
+
+def _write_layer(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, layer: str) -> DataFrame:
+    with new_version(spark, os.path.join(warehouse, layer)) as version:
+        counts = {name: _write_parquet(df, os.path.join(version, name)) for name, df in tables.items()}
     return _counts(spark, "table", counts)
 
 
+def load_bronze(spark: SparkSession, feeds_dir: str, warehouse: str) -> DataFrame:
+    """Typed copies of the three CSV feeds. A missing feed or malformed field keeps the old tables."""
+    feeds = {name: csv_feeds.read_csv(spark, os.path.join(feeds_dir, name), schemas.FEED_SCHEMAS[name]) for name in FEEDS}
+    return _write_layer(spark, feeds, warehouse, "bronze")
+
+
 def read_layer(spark: SparkSession, warehouse: str, layer: str) -> dict[str, DataFrame]:
-    """The three tables of a layer; a missing table fails before anything is written."""
-    return {name: spark.read.parquet(os.path.join(warehouse, layer, name)) for name in FEEDS}
+    """The three tables of a layer's current version."""
+    version = current_version(spark, os.path.join(warehouse, layer))
+    if version is None:
+        raise FileNotFoundError(f"no committed {layer} tables in {warehouse}")
+    return {name: spark.read.parquet(os.path.join(version, name)) for name in FEEDS}
 
 
 def silver_tables(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -86,8 +114,7 @@ def silver_tables(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def write_silver(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: str) -> DataFrame:
-    counts = {name: _write_parquet(df, os.path.join(warehouse, "silver", name)) for name, df in silver_tables(bronze).items()}
-    return _counts(spark, "table", counts)
+    return _write_layer(spark, silver_tables(bronze), warehouse, "silver")
 
 
 def load_silver(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -99,64 +126,50 @@ def gold_root(warehouse: str) -> str:
     return os.path.join(warehouse, "gold")
 
 
-def current_gold(spark: SparkSession, root: str) -> str | None:
-    """The newest committed gold version under ``root``, or None."""
-    committed = [v for v in storage.list_dirs(spark, root) if storage.exists(spark, os.path.join(root, v, COMMIT_MARKER))]
-    return os.path.join(root, committed[-1]) if committed else None
-
-
 def read_gold(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     if not storage.exists(spark, os.path.join(version, COMMIT_MARKER)):
         raise FileNotFoundError(f"no committed gold at {version}")
     return {t: spark.read.parquet(os.path.join(version, t)) for t in schemas.GOLD_TABLES}
 
 
-class LoadStopped(RuntimeError):
-    """The load was stopped before it published anything."""
-
-
 def write_gold(
-    spark: SparkSession,
-    silver: dict[str, DataFrame],
-    root: str,
-    previous: dict[str, DataFrame] | None = None,
-    stop_after_tables: int | None = None,
-) -> tuple[str, dict[str, int]]:
-    """Build, check and publish a new gold version; return its folder and row counts.
-
-    ``stop_after_tables`` stops the load after writing that many tables, the way
-    an operator or a lost driver would, to exercise the restart path.
-    """
-    version = os.path.join(root, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    spark: SparkSession, silver: dict[str, DataFrame], root: str, previous: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Build, check and publish a new gold version; (table, row_count) per gold table."""
     gold = model.build_gold(silver["transactions"], silver["gifts"], previous)
-    try:
-        counts = {}
+    counts = {}
+    with new_version(spark, root) as version:
         for table in schemas.GOLD_TABLES:
             path = os.path.join(version, table)
             counts[table] = _write_parquet(gold[table], path)
             gold.replace(table, spark.read.parquet(path))
-            if stop_after_tables is not None and len(counts) >= stop_after_tables:
-                raise LoadStopped(f"stopped after writing {len(counts)} gold tables")
         found = constraints.constraint_violations(gold.tables()).filter(F.col("violations") > 0).collect()
         if found:
             raise constraints.GoldConstraintError([(r.table, r.check, r.violations) for r in found])
-    except LoadStopped:
-        raise
-    except BaseException:
-        storage.delete_own(spark, version)
-        raise
-    storage.write_text(spark, os.path.join(version, COMMIT_MARKER), json.dumps(counts))
-    return version, counts
+    return _counts(spark, "table", counts)
 
 
-def load_gold(
-    spark: SparkSession, warehouse: str, previous_version: str | None = None, stop_after_tables: int | None = None
-) -> DataFrame:
-    """Gold from the warehouse's silver, merged into ``previous_version`` when given."""
+def load_gold(spark: SparkSession, warehouse: str, previous_version: str | None = None, quarantine: bool = False) -> DataFrame:
+    """Gold from the warehouse's silver, merged into ``previous_version`` when given.
+
+    With ``quarantine``, orders that would break a gold rule are set aside with their
+    reasons, the others are loaded, and two more rows count what was set aside. The
+    quarantine is published only if the gold is.
+    """
     silver = read_layer(spark, warehouse, "silver")
     previous = read_gold(spark, previous_version) if previous_version else None
-    _, counts = write_gold(spark, silver, gold_root(warehouse), previous, stop_after_tables)
-    return _counts(spark, "table", counts)
+    if not quarantine:
+        return write_gold(spark, silver, gold_root(warehouse), previous)
+    lines = silver["transactions"]
+    with new_version(spark, os.path.join(warehouse, "quarantine")) as version:
+        path = os.path.join(version, "lines")
+        n_lines = _write_parquet(lines.join(constraints.faulty_orders(lines), "order_id"), path)
+        faulty = spark.read.parquet(path).select("order_id").distinct()
+        counts = write_gold(
+            spark, {**silver, "transactions": lines.join(faulty, "order_id", "left_anti")}, gold_root(warehouse), previous
+        )
+        set_aside = {"quarantined_orders": faulty.count(), "quarantined_lines": n_lines}
+    return counts.unionByName(_counts(spark, "table", set_aside))
 
 
 class StageFailed(RuntimeError):
@@ -172,16 +185,17 @@ def daily_load(
     feeds_dir: str,
     warehouse: str,
     previous_version: str | None = "current",
-    stop_after_tables: int | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Bronze, silver and gold in order, each only after the previous one succeeded.
 
     ``previous_version`` is the gold to merge into: by default the warehouse's
-    newest committed gold, or None for a load from scratch. Returns the gold
-    row counts. The first failure stops the run with :class:`StageFailed`.
+    newest committed gold, or None for a load from scratch. ``quarantine`` sets
+    faulty orders aside (see ``load_gold``). Returns the gold row counts. The first
+    failure stops the run with :class:`StageFailed`.
     """
     if previous_version == "current":
-        previous_version = current_gold(spark, gold_root(warehouse))
+        previous_version = current_version(spark, gold_root(warehouse))
     for stage, run in (
         ("bronze", lambda: load_bronze(spark, feeds_dir, warehouse)),
         ("silver", lambda: load_silver(spark, warehouse)),
@@ -191,6 +205,6 @@ def daily_load(
         except Exception as e:
             raise StageFailed(stage, e) from e
     try:
-        return load_gold(spark, warehouse, previous_version, stop_after_tables)
+        return load_gold(spark, warehouse, previous_version, quarantine)
     except Exception as e:
         raise StageFailed("gold", e) from e

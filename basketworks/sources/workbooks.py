@@ -1,12 +1,12 @@
 """Reading order-system workbooks (.xlsx) on the executors.
 
-Each workbook is read whole by Spark's binary file source and decoded inside a
-``mapInPandas`` task, so files are decoded in parallel and nothing passes through
-the driver. Only the first sheet is read, with its first row as the header. The
+Workbooks come as (path, content) rows, from a folder or a table. Each is decoded
+inside a ``mapInPandas`` task, one file at a time, so files are decoded in parallel
+and nothing passes through the driver. A file that is no workbook fails the job. Only the first sheet is read, with its first row as the header. The
 decoder reads the Office Open XML parts directly: shared and inline strings,
 sparse cells, numbers, booleans, and dates stored as serial day numbers.
-Columns are matched to the target schema by header name; a header the schema
-lacks is ignored and a schema column the sheet lacks is null.
+Columns are matched to the target schema by header; a header the schema lacks is
+ignored, and a schema column the sheet lacks is null, like an empty text.
 """
 
 from __future__ import annotations
@@ -39,7 +39,12 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """Text of a string item: its own, or that of its formatted runs (phonetic hints left out)."""
+    return "".join(t.text or "" for path in (f"{MAIN}t", f"{MAIN}r/{MAIN}t") for t in node.findall(path))
+
+
+def _number(text: str) -> int | float:
+    return int(text) if text.lstrip("-").isdigit() else float(text)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -69,7 +74,7 @@ def sheet_rows(content: bytes) -> list[list]:
             if kind == "s":
                 value = shared[int(v.text)]
             elif kind == "inlineStr":
-                value = _text(c)
+                value = _text(c.find(f"{MAIN}is"))
             elif v is None or v.text is None:
                 value = None
             elif kind == "b":
@@ -77,8 +82,8 @@ def sheet_rows(content: bytes) -> list[list]:
             elif kind in ("str", "e"):
                 value = v.text
             else:
-                value = float(v.text)
-            cells[_column_index(c.get("r"))] = value
+                value = _number(v.text)
+            cells[_column_index(c.get("r"))] = None if value == "" else value
         width = max(cells, default=-1) + 1
         rows.append([cells.get(i) for i in range(width)])
     return rows
@@ -92,41 +97,40 @@ def _convert(value, kind: T.DataType):
             return str(int(value))
         return str(value)
     if isinstance(kind, (T.LongType, T.IntegerType)):
-        return int(float(value))
+        return value if isinstance(value, int) else int(float(value))
     if isinstance(kind, T.DoubleType):
         return float(value)
     if isinstance(kind, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        stamp = SERIAL_EPOCH + datetime.timedelta(days=value) if isinstance(value, float) else pd.Timestamp(value).to_pydatetime()
+        stamp = SERIAL_EPOCH + datetime.timedelta(days=value) if isinstance(value, (int, float)) else pd.Timestamp(value).to_pydatetime()
         return stamp.date() if isinstance(kind, T.DateType) else stamp
     return value
 
 
-def decode_workbooks(schema: T.StructType, headers: dict[str, str]):
-    """A ``mapInPandas`` function turning (path, content) rows into typed sheet rows."""
+def workbook_rows(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed rows of the first sheet of every file in ``files`` (path, content), with the path
+    as ``source_file``. The names of ``schema`` are the sheet's headers."""
     fields = {f.name: f.dataType for f in schema.fields}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                names = [headers.get(str(h).strip(), str(h).strip()) if h is not None else None for h in rows[0]]
+                names = [str(h).strip() for h in rows[0]] if rows else []
+                records = []
                 for cells in rows[1:]:
                     record = dict.fromkeys(fields)
                     for name, value in zip(names, cells):
                         if name in fields:
                             record[name] = _convert(value, fields[name])
                     record["source_file"] = path
-                    out.append(record)
-            yield pd.DataFrame(out, columns=[*fields, "source_file"])
+                    records.append(record)
+                # Object columns keep 64-bit ids beside nulls exact.
+                yield pd.DataFrame(records, columns=[*fields, "source_file"], dtype=object)
 
-    return decode
+    out_schema = T.StructType([*schema.fields, T.StructField("source_file", T.StringType())])
+    return files.select("path", "content").mapInPandas(decode, out_schema)
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, headers: dict[str, str]) -> DataFrame:
-    """Rows of the first sheet of every .xlsx file in ``folder``, renamed by ``headers`` and typed by ``schema``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    out_schema = T.StructType([*schema.fields, T.StructField("source_file", T.StringType())])
-    return files.mapInPandas(decode_workbooks(schema, headers), out_schema)
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of the first sheet of every .xlsx file in ``folder``."""
+    return workbook_rows(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder), schema)

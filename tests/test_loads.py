@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketworks.plans import loads
+from basketworks.operators import basket, model
+from basketworks.plans import layers, loads
 from basketworks.session import run_folder
 from tests.fixtures import golden_bronze, line
 from basketworks import schemas
@@ -18,18 +20,26 @@ def write_feeds(spark, bronze, where):
     return where
 
 
-def test_daily_load_and_rerun_keep_ids(spark):
+def test_daily_load_and_rerun_keep_ids(spark, monkeypatch):
     work = run_folder(spark, "test-load")
     feeds = write_feeds(spark, golden_bronze(spark), os.path.join(work, "feeds"))
     warehouse = os.path.join(work, "warehouse")
     counts = {r.table: r.row_count for r in loads.daily_load(spark, feeds, warehouse, previous_version=None).collect()}
     assert counts["fact_order_line"] == 10 and counts["dim_order"] == 6
-    first = loads.current_gold(spark, loads.gold_root(warehouse))
-    with pytest.raises(loads.StageFailed):
-        loads.daily_load(spark, feeds, warehouse, previous_version=first, stop_after_tables=4).collect()
-    assert loads.current_gold(spark, loads.gold_root(warehouse)) == first
+    first = loads.current_version(spark, loads.gold_root(warehouse))
+    write = loads._write_parquet
+
+    def stops_at_customers(df, path):
+        if path.endswith("dim_customer"):
+            raise RuntimeError("stopped")
+        return write(df, path)
+
+    with monkeypatch.context() as patched, pytest.raises(loads.StageFailed):
+        patched.setattr(loads, "_write_parquet", stops_at_customers)
+        loads.daily_load(spark, feeds, warehouse, previous_version=first)
+    assert loads.current_version(spark, loads.gold_root(warehouse)) == first
     loads.daily_load(spark, feeds, warehouse, previous_version=first).collect()
-    second = loads.current_gold(spark, loads.gold_root(warehouse))
+    second = loads.current_version(spark, loads.gold_root(warehouse))
     assert second != first
     a, b = loads.read_gold(spark, first), loads.read_gold(spark, second)
     for table in schemas.GOLD_TABLES:
@@ -46,7 +56,7 @@ def test_undated_first_line_rejects_the_load(spark):
     warehouse = os.path.join(work, "warehouse")
     with pytest.raises(loads.StageFailed, match="an order without a date"):
         loads.daily_load(spark, feeds, warehouse, previous_version=None).collect()
-    assert loads.current_gold(spark, loads.gold_root(warehouse)) is None
+    assert loads.current_version(spark, loads.gold_root(warehouse)) is None
 
 
 def test_missing_feed_fails_before_replacing(spark):
@@ -60,17 +70,113 @@ def test_second_load_accumulates(spark):
     warehouse = os.path.join(work, "warehouse")
     bronze = golden_bronze(spark)
     loads.daily_load(spark, write_feeds(spark, bronze, os.path.join(work, "f1")), warehouse, previous_version=None).collect()
-    run1 = loads.current_gold(spark, loads.gold_root(warehouse))
+    run1 = loads.current_version(spark, loads.gold_root(warehouse))
     # Second feed: order 2 is cancelled and a new customer appears; orders 3 to 6 are gone.
     tx2 = bronze["transactions"].filter(F.col("order_id").isin(1, 2)).withColumn(
         "order_status", F.when(F.col("order_id") == 2, F.lit("Hủy")).otherwise(F.col("order_status"))
     ).withColumn("customer_email", F.when(F.col("order_id") == 2, F.lit("zed@example.com")).otherwise(F.col("customer_email")))
     loads.daily_load(spark, write_feeds(spark, {**bronze, "transactions": tx2}, os.path.join(work, "f2")), warehouse, previous_version=run1).collect()
     g1 = loads.read_gold(spark, run1)
-    g2 = loads.read_gold(spark, loads.current_gold(spark, loads.gold_root(warehouse)))
+    g2 = loads.read_gold(spark, loads.current_version(spark, loads.gold_root(warehouse)))
     assert g2["dim_order"].count() == 6
     assert g2["dim_order"].filter("order_id = 2").first().order_status == "Hủy"
     customers = {r.customer_email: r.customer_id for r in g2["dim_customer"].collect()}
     assert customers == {"an@example.com": 1, "zed@example.com": 2}
     assert g1["dim_product"].exceptAll(g2["dim_product"]).count() == 0
     assert g2["fact_order_line"].count() == 6
+
+
+def transactions(spark, lines):
+    return {**golden_bronze(spark), "transactions": spark.createDataFrame(lines, schemas.TRANSACTION_FEED)}
+
+
+def test_malformed_feed_keeps_all_old_tables(spark):
+    work = run_folder(spark, "test-malformed")
+    warehouse = os.path.join(work, "warehouse")
+    bronze = golden_bronze(spark)
+    loads.load_bronze(spark, write_feeds(spark, bronze, os.path.join(work, "good")), warehouse)
+    loads.load_silver(spark, warehouse)
+    before = {(layer, t): df.collect() for layer in ("bronze", "silver") for t, df in loads.read_layer(spark, warehouse, layer).items()}
+    malformed = bronze["gifts"].select(F.lit("no number").alias("order_id"), "gift_name")
+    feeds = write_feeds(spark, {**bronze, "gifts": malformed}, os.path.join(work, "bad"))
+    with pytest.raises(loads.StageFailed, match="bronze"):
+        loads.daily_load(spark, feeds, warehouse)
+    after = {(layer, t): df.collect() for layer in ("bronze", "silver") for t, df in loads.read_layer(spark, warehouse, layer).items()}
+    assert after == before
+
+
+def test_values_after_a_second_load(spark):
+    """Changed names, makers and order attributes are overwritten; everything else stays."""
+    day = datetime.date
+    first = [
+        line(1, "Hair Oil", 70, date=day(2021, 1, 1)),
+        line(1, "Tote Bag", 20, date=day(2021, 1, 1)),
+        line(2, "Hair Oil", 70, date=day(2021, 1, 2), customer="Bo", customer_email="bo@example.com"),
+        line(3, "Face Mask", 10, date=day(2021, 1, 2), customer="Bo", customer_email="bo@example.com"),
+    ]
+    # Nothing is dated 3 or 4 January, and the calendar must not fill them in.
+    second = [
+        line(1, "Hair Oil", 70, date=day(2021, 1, 5), manufacturer="Bloom", customer="Anna", payment_method="Card", traffic_source="Social"),
+        line(1, "Soap", 5, date=day(2021, 1, 5), customer="Anna", payment_method="Card", traffic_source="Social"),
+        line(2, "Hair Oil", 70, date=day(2021, 1, 5), manufacturer="Bloom", customer="Bo", customer_email="bo@example.com", payment_method=""),
+        line(4, "Soap", 5, date=day(2021, 1, 6), customer="Cy", customer_email="cy@example.com"),
+    ]
+    work = run_folder(spark, "test-values")
+    warehouse = os.path.join(work, "warehouse")
+    root = loads.gold_root(warehouse)
+    loads.daily_load(spark, write_feeds(spark, transactions(spark, first), os.path.join(work, "f1")), warehouse)
+    old = loads.read_gold(spark, loads.current_version(spark, root))
+    loads.daily_load(spark, write_feeds(spark, transactions(spark, second), os.path.join(work, "f2")), warehouse)
+    new = loads.read_gold(spark, loads.current_version(spark, root))
+
+    def rows(table, *columns):
+        return sorted(tuple(r) for r in new[table].select(*columns).collect())
+
+    assert rows("dim_customer", "*") == [
+        (1, "an@example.com", "Anna"), (2, "bo@example.com", "Bo"), (3, "cy@example.com", "Cy")
+    ]
+    assert rows("dim_manufacturer", "*") == [(1, "Acme"), (2, "Bloom")]
+    assert rows("dim_product", "product_id", "product_name", "manufacturer_id") == [
+        (1, "Face Mask", 1), (2, "Hair Oil", 2), (3, "Tote Bag", 1), (4, "Soap", 1)
+    ]
+    assert rows("dim_order", "order_id", "date_id", "customer_id", "traffic_source", "payment_method") == [
+        (1, 20210105, 1, "Social", "Card"), (2, 20210105, 2, "Direct", ""), (3, 20210102, 2, "Direct", "COD"), (4, 20210106, 3, "Direct", "COD")
+    ]
+    assert rows("dim_date", "date_id") == [(20210101,), (20210102,), (20210105,), (20210106,)]
+    pairs = basket.pair_rules(layers.baskets_of(new)).select("product_a", "product_b", "pair_order_count").collect()
+    assert [tuple(p) for p in pairs] == [("Hair Oil", "Soap", 1)]
+
+    changes = sorted(tuple(r) for r in model.overwritten_values(old, new).collect())
+    assert changes == [
+        ("customer", 1, "customer_name", "An", "Anna"),
+        ("order", 1, "date_id", "20210101", "20210105"),
+        ("order", 1, "payment_method", "COD", "Card"),
+        ("order", 1, "traffic_source", "Direct", "Social"),
+        ("order", 2, "date_id", "20210102", "20210105"),
+        ("order", 2, "payment_method", "COD", ""),
+        ("product", 2, "manufacturer_id", "1", "2"),
+    ]
+    assert model.overwritten_values(new, new).count() == 0
+
+
+def test_faulty_orders_are_set_aside(spark):
+    lines = [
+        line(1, "Hair Oil", 70),
+        line(2, "Hair Oil", 70, date=None),
+        line(2, "Soap", 5),
+        line(3, None, 70, date=None),
+        line(4, "Hair Oil", 70),
+        line(4, "Soap", 5, date=None),
+        line(5, None, 0),
+    ]
+    work = run_folder(spark, "test-quarantine")
+    warehouse = os.path.join(work, "warehouse")
+    feeds = write_feeds(spark, transactions(spark, lines), os.path.join(work, "f1"))
+    counts = {r.table: r.row_count for r in loads.daily_load(spark, feeds, warehouse, quarantine=True).collect()}
+    # Order 4's undated line is not its first; order 5's nameless line is no sale.
+    assert (counts["dim_order"], counts["quarantined_orders"], counts["quarantined_lines"]) == (3, 2, 3)
+    aside = spark.read.parquet(os.path.join(loads.current_version(spark, os.path.join(warehouse, "quarantine")), "lines"))
+    assert {r.order_id: r.reasons for r in aside.collect()} == {2: ["no order date"], 3: ["no order date", "no product name"]}
+    feeds = write_feeds(spark, transactions(spark, lines[:1]), os.path.join(work, "f2"))
+    counts = {r.table: r.row_count for r in loads.daily_load(spark, feeds, warehouse, quarantine=True).collect()}
+    assert (counts["dim_order"], counts["quarantined_orders"], counts["quarantined_lines"]) == (3, 0, 0)
