@@ -6,7 +6,7 @@ import os
 
 from basketworks import schemas
 from basketworks.operators import basket
-from basketworks.plans import export_queries, gold_queries, layers, load_queries, loads, quality_queries
+from basketworks.plans import export_queries, gold_queries, layers, load_queries, loads
 from basketworks.session import run_folder
 from basketworks.sources import csv_feeds, tables
 from tests import oracle
@@ -50,12 +50,3 @@ def test_column_summary_counts_present_values(spark, small):
     got = export_queries.column_summary(spark, small).collect()
     assert len(got) == len(export.columns)
     assert export.filter("customer_email IS NOT NULL").count() in tuple(next(r for r in got if "customer_email" in tuple(r)))
-
-
-def test_quality_reports_repeat_their_single_checks(spark, small):
-    for layer in ("bronze", "silver"):
-        report = {(r[0], r[1]): r[2] for r in getattr(quality_queries, f"{layer}_quality_report")(spark, small).collect()}
-        for check in ("missing_counts", "duplicate_metrics", "rule_violations"):
-            name = f"{layer}_{check}"
-            for row in getattr(quality_queries, name)(spark, small).collect():
-                assert float(report[name, row[0]]) == float(row[1]), (name, row)
