@@ -64,8 +64,9 @@ def trusted_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return training_order.in_training_order(read_table(spark, folder, "documents"))
+    """All documents as token sequences in training order, read from the shards written for it."""
+    ordered = training_order.in_training_order(read_table(spark, folder, "documents"), tokenizer_model(spark))
+    return training_order.written_shards(ordered)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,9 @@ def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return encode(read_table(spark, folder, "documents"))
 
 
+def tokenizer_model(spark: SparkSession) -> bytes:
+    return sentencepiece_codec.read_model(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_MODEL))
+
+
 def encode(docs: DataFrame) -> DataFrame:
-    spark = docs.sparkSession
-    path = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_MODEL)
-    return sentencepiece_codec.encode_documents(docs, sentencepiece_codec.read_model(spark, path))
+    return sentencepiece_codec.encode_documents(docs, tokenizer_model(docs.sparkSession))

@@ -5,64 +5,93 @@ length. A keyed permutation gives every sequence its slot in the training order.
 shard s // stride at row s % stride, so a training run reads shards one after the other, and one
 that stopped at a slot finds its place again by division.
 
-The ids are the UTF-8 bytes themselves, and 255, which no UTF-8 text contains, marks the end of a
-document. They need no tokenizer, give every text back exactly and take one byte each.
+The ids are those of a SentencePiece model with fewer than 65,535 pieces, two bytes each. The id
+65,535, which no piece has, marks the end of a document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from basketworks.llm.batches import BATCH_BYTES, batch_count
 from basketworks.llm.permutation import permute
+from basketworks.llm.sentencepiece_codec import SentencePieceCodec
+from basketworks.session import run_folder, stored
 
-END = 255
+END = 65_535
+ID = np.dtype("<u2")
 LENGTH = 1_024
 STRIDE = 8_192
 ORDER_KEY = 77
+ROWS_AT_ONCE = 4_096
 
 
-def byte_ids(texts: list[str | None]) -> np.ndarray:
-    """Ids of all texts, each with its end mark."""
-    return np.frombuffer(b"".join((t or "").encode("utf-8") + bytes([END]) for t in texts), np.uint8)
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> SentencePieceCodec:
+    """The model's codec, built once in each Python worker."""
+    codec = SentencePieceCodec(model)
+    if len(codec.pieces) > END:
+        raise ValueError(f"the model has {len(codec.pieces)} pieces; two bytes hold {END} and the end mark")
+    return codec
 
 
-def texts_of(ids: np.ndarray) -> list[str]:
+def texts_of(ids: np.ndarray, model: bytes) -> list[str]:
     """The texts that an unbroken run of ids stands for; a part after the last end mark is dropped."""
     ends = np.flatnonzero(ids == END)
-    return [ids[a:b].tobytes().decode("utf-8") for a, b in zip(np.r_[0, ends + 1], ends)]
+    return codec_of(model).decode([ids[a:b].tolist() for a, b in zip(np.r_[0, ends + 1], ends)])
+
+
+def token_ids(docs: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, tokens): every text's ids and an end mark, two bytes each."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(model)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                flat, ends, _ = codec.encode_flat([t or "" for t in part["text"].to_pylist()])
+                ids = np.insert(flat.astype(ID), ends, END)
+                offsets = np.r_[0, ends + np.arange(1, len(ends) + 1)] * ID.itemsize
+                tokens = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], tokens], ["doc_id", "tokens"])
+
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], StructField("tokens", BinaryType())]))
 
 
 def in_training_order(
-    docs: DataFrame, length: int = LENGTH, stride: int = STRIDE, key: int = ORDER_KEY, batch_bytes: int = BATCH_BYTES
+    docs: DataFrame, model: bytes, length: int = LENGTH, stride: int = STRIDE, key: int = ORDER_KEY, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """One row per sequence: slot, shard, offset, sequence and tokens, sorted within shards.
 
-    ``tokens`` has ``length`` bytes. ``sequence`` numbers the sequences before shuffling, in
+    ``tokens`` has ``length`` ids. ``sequence`` numbers the sequences before shuffling, in
     which order they spell out the documents batch by batch; only a batch's last one is filled up
     with end marks. Null texts count as empty and leave an end mark. All of a shard's rows are in
     one partition, so writing by shard gives one file each. An empty table gives no sequences.
     """
-    batches = batch_count(docs, batch_bytes)
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
-    rows = docs.select(batch.alias("batch"), "doc_id", "text")
-    ids = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    volume = dict(rows.groupBy("batch").agg(F.sum(ids)).collect())
-    sizes = [-(-volume.get(b, 0) // length) for b in range(batches)]
+    encoded = stored(token_ids(docs, model), "token-ids")
+    batches = batch_count(encoded.select(F.col("tokens").alias("text")), batch_bytes)
+    rows = encoded.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
+    volume = dict(rows.groupBy("batch").agg(F.sum(F.octet_length("tokens"))).collect())
+    width = length * ID.itemsize
+    sizes = [-(-volume.get(b, 0) // width) for b in range(batches)]
     first, total = list(accumulate(sizes, initial=0)), sum(sizes)
 
     def cut(number: tuple, table: pa.Table) -> pa.Table:
-        order = [("doc_id", "ascending"), ("text", "ascending")]
-        stream = byte_ids(table.sort_by(order)["text"].to_pylist())
-        padded = np.full(-(-len(stream) // length) * length, END, np.uint8)
+        order = [("doc_id", "ascending"), ("tokens", "ascending")]
+        stream = np.frombuffer(b"".join(table.sort_by(order)["tokens"].to_pylist()), ID)
+        padded = np.full(-(-len(stream) // length) * length, END, ID)
         padded[: len(stream)] = stream
         sequence = first[number[0].as_py()] + np.arange(len(padded) // length)
-        tokens = pa.Array.from_buffers(pa.binary(length), len(sequence), [None, pa.py_buffer(padded)])
+        tokens = pa.Array.from_buffers(pa.binary(width), len(sequence), [None, pa.py_buffer(padded)])
         return pa.table({"slot": permute(sequence, total, key), "sequence": sequence, "tokens": tokens.cast(pa.binary())})
 
     cut_up = rows.groupBy("batch").applyInArrow(cut, "slot bigint, sequence bigint, tokens binary")
@@ -77,6 +106,13 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def written_shards(ordered: DataFrame) -> DataFrame:
+    """The same rows, read back from shards in a new folder under the shared one."""
+    path = run_folder(ordered.sparkSession, "training-shards")
+    write_shards(ordered, path)
+    return ordered.sparkSession.read.schema(ordered.schema).parquet(path).select(*ordered.columns)
+
+
 def read_from(shards: DataFrame, slot: int, stride: int = STRIDE) -> DataFrame:
     """Written shards from a slot on, for a run that resumes there; earlier shards aren't opened."""
     return shards.where((F.col("shard") >= slot // stride) & (F.col("slot") >= slot)).orderBy("slot")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from basketworks.llm.queries import tokenizer_model, training_sequences
+from basketworks.llm.sentencepiece_codec import SentencePieceCodec
 from basketworks.llm.spot_signatures import compare, fingerprint, likeness, spots, to_text
 from basketworks.llm.training_order import END, in_training_order, read_from, texts_of, write_shards
 
@@ -44,23 +47,38 @@ def test_fingerprint_columns(docs, odd_docs, no_docs, rows):
     assert no_docs.select(fingerprint(F.col("text"))).count() == 0
 
 
-def test_sequences_give_every_text_back(docs, rows):
-    got = in_training_order(docs, length=64, stride=100, batch_bytes=20_000).collect()
+@pytest.fixture(scope="module")
+def model(spark) -> bytes:
+    return tokenizer_model(spark)
+
+
+def test_sequences_give_every_text_back(docs, rows, model):
+    got = in_training_order(docs, model, length=64, stride=100, batch_bytes=20_000).collect()
     assert sorted(r["slot"] for r in got) == list(range(len(got)))
     assert all((r["shard"], r["offset"]) == divmod(r["slot"], 100) for r in got) and [r["slot"] for r in got] != sorted(r["sequence"] for r in got)
-    stream = np.concatenate([np.frombuffer(r["tokens"], np.uint8) for r in sorted(got, key=lambda r: r["sequence"])])
-    texts = texts_of(stream)
+    stream = np.concatenate([np.frombuffer(r["tokens"], np.uint16) for r in sorted(got, key=lambda r: r["sequence"])])
+    texts = texts_of(stream, model)
     filler = len(texts) - len(rows)
-    assert sorted(texts) == sorted([r[1] or "" for r in rows] + [""] * filler) and stream.max() == END
+    codec = SentencePieceCodec(model)
+    expected = codec.decode(codec.encode([r[1] or "" for r in rows]))
+    assert sorted(texts) == sorted(expected + [""] * filler) and stream.max() == END
+
+
+def test_query_reads_token_ids_from_written_shards(spark, docs, rows, model, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = training_sequences(spark, str(tmp_path))
+    assert result.inputFiles() and all("/shard=" in f for f in result.inputFiles())
+    ids = np.concatenate([np.frombuffer(r["tokens"], np.uint16) for r in result.collect()])
+    assert (ids != END).sum() == sum(map(len, SentencePieceCodec(model).encode([r[1] or "" for r in rows])))
 
 
-def test_shards_resume_at_a_slot(spark, docs, tmp_path):
-    ordered = in_training_order(docs, length=64, stride=100)
+def test_shards_resume_at_a_slot(spark, docs, model, tmp_path):
+    ordered = in_training_order(docs, model, length=64, stride=100)
     write_shards(ordered, str(tmp_path / "shards"))
     back = [(r["slot"], bytes(r["tokens"])) for r in read_from(spark.read.parquet(str(tmp_path / "shards")), 250, 100).collect()]
     assert back == sorted((r["slot"], bytes(r["tokens"])) for r in ordered.collect() if r["slot"] >= 250)
     assert all(len(list(d.glob("*.parquet"))) == 1 for d in (tmp_path / "shards").glob("shard=*"))
 
 
-def test_odd_tables(odd_docs, no_docs):
-    assert in_training_order(odd_docs, length=16).count() >= 1 and in_training_order(no_docs).count() == 0
+def test_odd_tables(odd_docs, no_docs, model):
+    assert in_training_order(odd_docs, model, length=16).count() >= 1 and in_training_order(no_docs, model).count() == 0
