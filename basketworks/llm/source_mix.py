@@ -5,13 +5,13 @@ is first taken a whole number of times; the rest of the target is a sample. Docu
 ranked by their random odds u/(1-u) divided by their inclusion odds p/(1-p), and the
 lowest ranks are taken until the words are used up. Everything is DataFrame code:
 
-1. One pass sums the words per source and rank bin. It is aggregated before the shuffle,
-   so a source with a third of all documents costs no more than 65,536 rows.
-2. From these sums comes each source's cut: the bin where the sample runs full.
-3. A second pass decides every document below or above the cut on its own. Only about a
-   thousand documents at each source's cut are sorted.
+1. One pass sums the words per source, rank bin and order of length. It is aggregated before
+   the shuffle, so these cells are bounded however many documents a source has.
+2. Each source's cells are gone through in rank order, to the end, and every cell that still
+   fits is taken. What is kept of this are the few places where taking starts or stops.
+3. A second pass decides every document on its own by these places.
 
-No document text is shuffled apart from those at the cut.
+No document text is shuffled.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from basketworks.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-BINS = 65_536
-AT_CUT = 1_000
-PASSES = 5
+BINS = 16_384
+LENGTHS = 64
 BROADCAST_SOURCES = 100_000
 
 
@@ -73,10 +72,11 @@ def mix_sources(
     """``docs`` with the columns size, source_size, target and copies.
 
     ``copies`` is how often the mix takes the document, from 0 to ``max_repeats``. The words
-    taken from a source come within a short document's length of its target: near the cut, a
-    document that is too long for what is left is passed over for later ones that fit.
-    A null text has size 0, null is a source of its own, and rows that repeat a doc_id are
-    drawn together unless they lie at the cut. Reruns agree. Columns of ``docs`` that have
+    taken from a source never exceed its target, and what is missing is less than any cell that was
+    left out (one document, or a few of like length in a source of many): what is too long for the
+    rest is passed over for all later ones that fit.
+    A null text has size 0, null is a source of its own, and rows that repeat a doc_id and
+    are of like length are drawn together. Reruns agree. Columns of ``docs`` that have
     the names of added columns are replaced. An empty table stays empty.
     """
     spark = docs.sparkSession
@@ -86,69 +86,39 @@ def mix_sources(
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
     drawn = docs.select(*kept).withColumns({"_u": u, "_key": key})
-    drawn = drawn.withColumn("_bin", F.floor(F.col("_u") * BINS).cast("int"))
+    drawn = drawn.withColumn("size", word_count(F.col("text")))
+    cell = F.floor(F.col("_u") * BINS) * LENGTHS + F.floor(F.log2(F.col("size") + 1))
+    drawn = drawn.withColumn("_cell", cell.cast("int"))
 
-    bins = (
-        drawn.groupBy("_key", "source", "_bin")
-        .agg(F.sum(word_count(F.col("text"))).alias("words"), F.count(F.lit(1)).alias("docs"))
-        .checkpoint()
-    )
-    sources = bins.groupBy("_key", "source").agg(F.sum("words").alias("source_size"))
+    cells = drawn.groupBy("_key", "source", "_cell").agg(F.sum("size").alias("words")).checkpoint()
+    sources = cells.groupBy("_key", "source").agg(F.sum("words").alias("source_size"))
     shares = source_targets(sources, weights, share, max_repeats).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     )
     shares = shares.withColumn("sampled", F.col("target") - F.col("whole") * F.col("source_size")).drop("source")
-    ranked = Window.partitionBy("_key").orderBy("_bin")
-    running = (
-        bins.join(shares, "_key")
-        .withColumn("_after", F.sum("words").over(ranked))
-        .withColumn("_full", F.col("_after") > F.col("sampled"))
-        .withColumn("_seen", F.sum(F.when(F.col("_full"), F.col("docs")).otherwise(0)).over(ranked))
-    )
-    at_cut = F.col("_full") & (F.col("_seen") - F.col("docs") < AT_CUT)
-    cuts = (
-        running.groupBy("_key", "source_size", "target", "whole", "sampled")
-        .agg(
-            F.min(F.when(at_cut, F.col("_bin"))).alias("_from"),
-            F.max(F.when(at_cut, F.col("_bin"))).alias("_to"),
-            F.max(F.when(~F.col("_full"), F.col("_after"))).alias("_below"),
-        )
-        .withColumn("_rest", F.col("sampled") - F.coalesce("_below", F.lit(0)))
-        .drop("sampled", "_below")
-        .checkpoint()
-    )
+    in_order = cells.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("_cell", "words"))).alias("_cells"))
+    cuts = in_order.join(shares, "_key").withColumn("_edges", _edges(F.col("_cells"), F.col("sampled"))).drop("_cells").checkpoint()
     few = cuts.count() <= BROADCAST_SOURCES
-    placed = drawn.join(F.broadcast(cuts) if few else cuts, "_key").withColumn("size", word_count(F.col("text")))
-    near = F.coalesce(F.col("_bin").between(F.col("_from"), F.col("_to")), F.lit(False))
-    below = F.coalesce(F.col("_bin") < F.col("_from"), F.lit(True))
-    clear = placed.where(~near).withColumn("_in", below)
-    sampled = F.col("_in") & (F.col("target") > F.col("whole") * F.col("source_size"))
-    return (
-        clear.unionByName(_fill(placed.where(near)))
-        .withColumn("copies", (F.col("whole") + sampled.cast("int")).cast("int"))
-        .select(*kept, *added)
-    )
+    placed = drawn.join(F.broadcast(cuts) if few else cuts, "_key")
+    passed = F.size(F.filter("_edges", lambda edge: edge <= F.col("_cell")))
+    sampled = (passed % 2 == 1) & (F.col("sampled") > 0)
+    return placed.withColumn("copies", (F.col("whole") + sampled.cast("int")).cast("int")).select(*kept, *added)
 
 
-def _fill(at_cut: DataFrame) -> DataFrame:
-    """Decide the documents at each source's cut: in rank order, whatever still fits.
+def _edges(cells: Column, words: Column) -> Column:
+    """Where taking starts, stops, starts again and so on, if every cell that still fits is taken.
 
-    Each pass sums the candidates that are not longer than what is left and takes those up
-    to the first that would exceed it; the next pass starts from what then remains. All
-    passes share one partitioning and sort.
+    Cells without words go with those before them.
     """
-    part = F.greatest(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)) - F.col("whole"), F.lit(1e-12))
-    odds = F.col("_u") / (1 - F.col("_u")) / (part / (1 - part))
-    rows = at_cut.withColumns({"_rank": odds, "_tie": F.xxhash64("text"), "_in": F.lit(False)})
-    source = Window.partitionBy("_key").orderBy("_rank", "doc_id", "_tie")
-    upto = source.rowsBetween(Window.unboundedPreceding, 0)
-    total = source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    for _ in range(PASSES):
-        rows = rows.withColumn("_fits", ~F.col("_in") & (F.col("size") <= F.col("_rest")))
-        rows = rows.withColumn("_sum", F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0)).over(upto))
-        rows = rows.withColumn("_new", F.col("_fits") & (F.col("_sum") <= F.col("_rest")))
-        rows = rows.withColumns({
-            "_rest": F.col("_rest") - F.sum(F.when(F.col("_new"), F.col("size")).otherwise(0)).over(total),
-            "_in": F.col("_in") | F.col("_new"),
-        })
-    return rows.drop("_rank", "_tie", "_fits", "_sum", "_new")
+    start = F.struct(words.cast("double").alias("left"), F.lit(False).alias("on"), F.array().cast("array<int>").alias("edges"))
+
+    def step(so_far: Column, cell: Column) -> Column:
+        left, on, edges = so_far["left"], so_far["on"], so_far["edges"]
+        fits = F.when(cell["words"] == 0, on).otherwise(cell["words"] <= left)
+        return F.struct(
+            F.when(fits, left - cell["words"]).otherwise(left).alias("left"),
+            fits.alias("on"),
+            F.when(fits != on, F.concat(edges, F.array(cell["_cell"]))).otherwise(edges).alias("edges"),
+        )
+
+    return F.aggregate(cells, start, step, lambda end: end["edges"])

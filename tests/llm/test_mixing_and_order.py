@@ -61,6 +61,16 @@ def test_mix_of_many_short_documents_is_exact_within_a_document(spark):
     assert len(sums) == 6 and all(abs(r["taken"] - r["target"]) <= 9 for r in sums)
 
 
+def test_long_documents_at_the_cut_leave_no_gap(spark):
+    """Each source has one document a quarter of its size, and thousands that can fill its place."""
+    docs = spark.range(120_012).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 12).alias("source"),
+        F.repeat(F.lit("w "), F.when(F.col("id") < 12, 10_000).otherwise(3)).alias("text"))
+    mix = mix_sources(docs, weights=(1,), share=0.5)
+    sums = mix.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+    assert len(sums) == 12 and all(0 <= r["target"] - r["taken"] < 12 for r in sums)
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 64, 1000, 70_001])
 def test_permutation_is_one_to_one_and_keyed(n):
     places = permute(np.arange(n), n, 5)
