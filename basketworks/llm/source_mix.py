@@ -1,9 +1,9 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by random order sampling.
 
 Each source gets a target in words. Where the target exceeds the source, every document
 is first taken a whole number of times; the rest of the target is a sample. Documents are
-ranked by their random odds u/(1-u) divided by their inclusion odds p/(1-p), and the
-lowest ranks are taken until the words are used up. Everything is DataFrame code:
+ranked by a random number, with equal odds for all of a source, and the lowest ranks are
+taken until the words are used up. Everything is DataFrame code:
 
 1. One pass sums the words per source, rank bin and order of length. It is aggregated before
    the shuffle, so these cells are bounded however many documents a source has.
