@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.llm import (
+    exact_dedup,
     perplexity_rules,
     sentencepiece_codec,
     sharding,
@@ -22,6 +23,8 @@ from basketworks.llm import (
     training_order,
     trusted_text,
 )
+from basketworks.llm.source_divergence import audit_sources
+from basketworks.llm.vector_codes import compress_vectors
 from basketworks.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -102,3 +105,20 @@ def tokenizer_model(spark: SparkSession) -> bytes:
 
 def encode(docs: DataFrame) -> DataFrame:
     return sentencepiece_codec.encode_documents(docs, tokenizer_model(docs.sparkSession))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies, ignoring the case of A-Z, and which copy stays."""
+    marked = exact_dedup.mark_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, and how far it is from the vector."""
+    coded = compress_vectors(read_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and by which words each one stands out."""
+    return audit_sources(read_table(spark, folder, "documents"))
