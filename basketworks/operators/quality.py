@@ -301,5 +301,7 @@ def as_report(check: str, df: DataFrame, label: str | None = None, value: str |
 
 
 def distribution_report(check: str, df: DataFrame) -> DataFrame:
-    item = F.concat(C("column_name"), F.lit("="), F.coalesce(C("value"), F.lit("")))
+    """A distribution as (check, item, value); item is column=value, null shown as nothing and '' as two quotes."""
+    shown = F.when(C("value") == "", F.lit('""')).otherwise(F.coalesce(C("value"), F.lit("")))
+    item = F.concat(C("column_name"), F.lit("="), shown)
     return df.select(F.lit(check).alias("check"), item.alias("item"), C("row_count").cast("string").alias("value"))

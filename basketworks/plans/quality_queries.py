@@ -135,6 +135,8 @@ def invoice_formula_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze check as (check, item, value) rows for the daily review."""
+    makers = maker_placeholder_profile(spark, folder)
+    maker_values = makers.select(F.concat("kind", F.lit(" distinct_values")).alias("kind"), "distinct_values")
     parts = [
         q.as_report("bronze_row_counts", bronze_row_counts(spark, folder), "table", "row_count"),
         q.as_report("bronze_missing_counts", bronze_missing_counts(spark, folder), "column_name", "null_count"),
@@ -145,7 +147,8 @@ def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         q.as_report("bronze_date_profile", bronze_date_profile(spark, folder)),
         q.as_report("bronze_cardinalities", bronze_cardinalities(spark, folder), "column_name", "distinct_values"),
         q.distribution_report("bronze_value_distribution", bronze_value_distribution(spark, folder)),
-        q.as_report("maker_placeholder_profile", maker_placeholder_profile(spark, folder), "kind", "row_count"),
+        q.as_report("maker_placeholder_profile", makers, "kind", "row_count"),
+        q.as_report("maker_placeholder_profile", maker_values, "kind", "distinct_values"),
         q.as_report("orphan_counts", orphan_counts(spark, folder), "issue", "orphan_count"),
         q.as_report("invoice_formula_check", invoice_formula_check(spark, folder)),
     ]
