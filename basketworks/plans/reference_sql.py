@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from basketworks.plans import export_sql, gold_sql, quality_sql
+from basketworks.plans import export_sql, gold_sql, insight_sql, quality_sql
 
 
 def reference_queries() -> dict[str, str]:
@@ -57,6 +57,10 @@ def reference_queries() -> dict[str, str]:
         "nonpositive_quantity_status": quality_sql.NONPOSITIVE_QUANTITY_STATUS,
         "gift_name_matches": quality_sql.GIFT_NAME_MATCHES,
         "gift_match_summary": quality_sql.GIFT_MATCH_SUMMARY,
+        "similar_gift_names": insight_sql.SIMILAR_GIFT_NAMES,
+        "price_changes": insight_sql.PRICE_CHANGES,
+        "discount_period_uptake": insight_sql.DISCOUNT_PERIOD_UPTAKE,
+        "customer_lapses": insight_sql.CUSTOMER_LAPSES,
         "export_transaction_feed": export_sql.EXPORT_TRANSACTION_FEED,
         "export_gift_feed": export_sql.EXPORT_GIFT_FEED,
         "export_shipping_feed": export_sql.EXPORT_SHIPPING_FEED,

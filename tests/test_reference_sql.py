@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from basketworks.plans import export_queries, gold_queries, load_queries, quality_queries
+from basketworks.plans import export_queries, gold_queries, insight_queries, load_queries, quality_queries
 from basketworks.plans.reference_sql import reference_queries
 from tests import oracle
 
-MODULES = [gold_queries, quality_queries, export_queries, load_queries]
+MODULES = [gold_queries, quality_queries, export_queries, load_queries, insight_queries]
 NAMES = sorted(reference_queries())
 
 
