@@ -17,8 +17,10 @@ from basketworks.session import ensure_checkpoint_dir, stored
 C = F.col
 DAMPING = 0.85
 #: Iteration ends when no score changes by more than this share; true errors are of the same order.
-PRECISION = 1e-9
+PRECISION = 1e-8
 STEPS_PER_CHECK = 4
+#: Scores of up to so many items (about 10 MB) go to every task, so that the links needn't move.
+BROADCAST_ITEMS = 200_000
 
 
 def central_items(baskets: DataFrame) -> DataFrame:
@@ -32,13 +34,13 @@ def central_items(baskets: DataFrame) -> DataFrame:
     n_linked, strength = linked.agg(F.count(F.lit(1)), F.sum("strength")).first()
     # All items without partners have one and the same score, which is also what every item gets for nothing.
     base = (1 - DAMPING) / (n_items - DAMPING * (n_items - n_linked)) if n_items else 0.0
-    scores = _solve(links, linked, base, (1 - base * (n_items - n_linked)) / (strength or 1))
+    scores = _solve(links, linked, base, (1 - base * (n_items - n_linked)) / (strength or 1), small=n_linked <= BROADCAST_ITEMS)
     return items.join(linked.join(scores, "item_key"), "item_key", "left").select(
         "item", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"), F.coalesce("score", F.lit(base)).alias("score")
     )
 
 
-def _solve(links: DataFrame, linked: DataFrame, base: float, per_weight: float) -> DataFrame:
+def _solve(links: DataFrame, linked: DataFrame, base: float, per_weight: float, small: bool) -> DataFrame:
     """(item_key, score) with score = base + DAMPING * what partners pass on, starting from each item's weight.
 
     Every item is linked to itself with a share of 0, by which it keeps its own last two scores.
@@ -53,7 +55,7 @@ def _solve(links: DataFrame, linked: DataFrame, base: float, per_weight: float)
     while change > PRECISION:
         for _ in range(STEPS_PER_CHECK):
             own = C("item_key") == C("partner")
-            sums = shares.join(scores, "partner").groupBy("item_key").agg(
+            sums = shares.join(F.broadcast(scores) if small else scores, "partner").groupBy("item_key").agg(
                 F.sum(C("share") * C("score")).alias("passed"), F.max(F.when(own, C("score"))).alias("last"), F.max(F.when(own, C("before"))).alias("before")
             )
             following = F.lit(omega) * (F.lit(base) + DAMPING * C("passed") - C("before")) + C("before")

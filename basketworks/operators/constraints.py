@@ -99,11 +99,12 @@ def constraint_violations(gold: dict[str, DataFrame]) -> DataFrame:
             keys = [ci_key(k) if k in text else C(k) for k in NATURAL_KEYS[table]]
             rows.append(_row(table, "unique", _repeats(df, keys)))
         required = [c for c in df.columns if c not in NULLABLE.get(table, set())]
-        rows.append(_row(table, "not_null", df.agg(F.count_if(reduce(lambda a, b: a | b, [C(c).isNull() for c in required])).alias("n"))))
+        plain = {"not_null": reduce(lambda a, b: a | b, [C(c).isNull() for c in required])}
         text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
         if text_cols:
-            too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(C(c)) > max_length(c), F.lit(False)) for c in text_cols])
-            rows.append(_row(table, "length", df.agg(F.count_if(too_long).alias("n"))))
+            plain["length"] = reduce(lambda a, b: a | b, [F.coalesce(F.length(C(c)) > max_length(c), F.lit(False)) for c in text_cols])
+        counts = df.agg(*[F.count_if(broken).alias(check) for check, broken in plain.items()])
+        rows.append(counts.unpivot([], list(plain), "check", "violations").select(F.lit(table).alias("table"), "check", "violations"))
         if table in FOREIGN_KEYS:
             probe = df
             dangling = F.lit(0)

@@ -22,8 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketworks.session import ensure_checkpoint_dir
-
+from basketworks.session import ensure_checkpoint_dir, stored
 
 
 @dataclass(frozen=True)
@@ -51,15 +50,14 @@ def assign_keys(rows: DataFrame, order_by: list[Column], id_col: str, start: Col
     the partition's first id, so the result is a narrow projection of the
     checkpoint that any number of later joins can reuse without recomputation.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        rows.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_rows(rows.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by), id_col, start)
+
+
+def number_rows(rows: DataFrame, id_col: str, start: Column | int = 0) -> DataFrame:
+    """Add ``id_col`` numbering ``rows`` start+1, start+2, ... as they stand, without moving any."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    tagged = rows.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}).checkpoint(eager=True)
     sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
     for p in range(max(sizes, default=-1) + 1):
@@ -94,7 +92,7 @@ def _unchanged(prev_col: str, new_col: str, kind: str) -> Column:
 
 
 def upsert(
-    previous: DataFrame,
+    previous: DataFrame | None,
     candidates: DataFrame,
     spec: DimensionSpec,
     tracked: dict[str, str],
@@ -105,25 +103,28 @@ def upsert(
     candidate when any of them changed, comparing null text as '' and null ids
     as -1 (so a move between null and blank alone is no change). Ids and the
     stored natural-key spelling never change. New keys are appended as in
-    ``insert_new``; keys absent from the candidates keep their row.
+    ``insert_new``; keys absent from the candidates keep their row. Without
+    ``previous`` every candidate is new.
+
+    One full join finds both updates and new rows. Where new rows need ids, it is
+    stored before they are told apart.
     """
-    prev_keyed, names = _keyed(previous, spec)
-    cand_keyed, _ = _keyed(candidates, spec)
-    incoming = cand_keyed.select(
-        *names, *[F.col(c).alias(f"_new_{c}") for c in tracked], F.lit(True).alias("_seen")
-    )
+    cols = [c for c in spec.columns if c != spec.id_col]
+    if previous is None:
+        new = candidates.select(*cols)
+        return (new if spec.id_col is None else assign_keys(new, spec.id_order(), spec.id_col)).select(*spec.columns)
+    prev_keyed, names = _keyed(previous.select(*spec.columns), spec)
+    cand_keyed, _ = _keyed(candidates.select(*cols), spec)
+    incoming = cand_keyed.select(*names, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_seen"))
+    joined = prev_keyed.withColumn("_stored", F.lit(True)).join(incoming, names, "full")
     same = F.lit(True)
     for c, kind in tracked.items():
         same = same & _unchanged(c, f"_new_{c}", kind)
-    take_new = F.coalesce(F.col("_seen"), F.lit(False)) & ~same
-    merged = prev_keyed.join(incoming, names, "left").select(
-        *[
-            F.when(take_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in tracked else F.col(c)
-            for c in spec.columns
-        ]
-    )
-    new = cand_keyed.join(prev_keyed.select(*names), names, "left_anti").drop(*names)
-    new = new.select(*[c for c in spec.columns if c != spec.id_col])
-    if spec.id_col is not None:
-        new = assign_keys(new, spec.id_order(), spec.id_col, _start_after(previous, spec.id_col))
-    return merged.unionByName(new.select(*spec.columns))
+    is_new = F.col("_stored").isNull()
+    take_new = is_new | (F.coalesce(F.col("_seen"), F.lit(False)) & ~same)
+    values = [F.when(take_new if c in tracked else is_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    if spec.id_col is None:
+        return joined.select(*values).select(*spec.columns)
+    merged = stored(joined.select(spec.id_col, *values, is_new.alias("_is_new")), spec.name)
+    new = assign_keys(merged.where("_is_new").select(*cols), spec.id_order(), spec.id_col, _start_after(previous, spec.id_col))
+    return merged.where("NOT _is_new").select(*spec.columns).unionByName(new.select(*spec.columns))

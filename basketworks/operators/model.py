@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketworks.functions.text import ci_key
-from basketworks.operators.merge import DimensionSpec, assign_keys, insert_new, upsert
+from basketworks.operators.merge import DimensionSpec, insert_new, number_rows, upsert
 from basketworks.session import stored
 
 C = F.col
@@ -189,9 +189,7 @@ def customer_candidates(silver: DataFrame) -> DataFrame:
 
 
 def dim_customer(silver: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    return upsert(
-        _previous(silver, "dim_customer", previous), customer_candidates(silver), CUSTOMER, TRACKED["dim_customer"]
-    )
+    return upsert(previous, customer_candidates(silver), CUSTOMER, TRACKED["dim_customer"])
 
 
 def dim_manufacturer(silver: DataFrame, previous: DataFrame | None = None) -> DataFrame:
@@ -313,7 +311,7 @@ def dim_product(
     silver: DataFrame, category: DataFrame, manufacturer: DataFrame, previous: DataFrame | None = None
 ) -> DataFrame:
     return upsert(
-        _previous(silver, "dim_product", previous),
+        previous,
         product_candidates(silver, category, manufacturer),
         PRODUCT,
         TRACKED["dim_product"],
@@ -332,14 +330,17 @@ def order_candidates(silver: DataFrame, customer: DataFrame, district: DataFrame
         order_status=C("order_status"),
         payment_method=C("payment_method"),
     )
-    customers = customer.select("customer_id", ci_key("customer_email").alias("email_key"))
+    # Orders that name no customer find none; by their own ids they are spread over all tasks.
+    named = F.coalesce((C("email_key") != "") & (C("email_key") != "--"), F.lit(False))
+    orders = orders.withColumn("_spread", F.when(named, F.lit(0)).otherwise(C("order_id")))
+    customers = customer.select("customer_id", ci_key("customer_email").alias("email_key"), F.lit(0).cast("bigint").alias("_spread"))
     places = (
         district.join(province.select("province_id", "province_name"), "province_id")
         .groupBy(ci_key("district_name").alias("district_key"), ci_key("province_name").alias("province_key"))
         .agg(F.min("district_id").alias("district_id"))
     )
     return (
-        orders.join(customers, "email_key", "left")
+        orders.join(customers, ["email_key", "_spread"], "left")
         .join(places, ["district_key", "province_key"], "left")
         .select(
             "order_id",
@@ -361,7 +362,7 @@ def dim_order(
     previous: DataFrame | None = None,
 ) -> DataFrame:
     return upsert(
-        _previous(silver, "dim_order", previous),
+        previous,
         order_candidates(silver, customer, district, province),
         ORDER,
         TRACKED["dim_order"],
@@ -382,18 +383,14 @@ def fact_order_line(silver: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def fact_gift(gifts: DataFrame, gift: DataFrame, order: DataFrame) -> DataFrame:
-    """One row per gift of a known order, repeats included, numbered 1..n."""
+    """One row per gift of a known order, repeats included, numbered 1..n in no fixed order."""
     known = (
         gifts.select("order_id", ci_key("gift_name").alias("_gift_key"))
         .join(gift.select("gift_id", ci_key("gift_name").alias("_gift_key")), "_gift_key")
         .join(order.select("order_id"), "order_id", "left_semi")
         .select("order_id", "gift_id")
     )
-    # Ids need not be stable, so a row tag spreads repeats of one gift over range partitions.
-    spread = known.withColumn("_spread", F.monotonically_increasing_id())
-    return assign_keys(spread, [C("order_id"), C("gift_id"), C("_spread")], "fact_gift_id").select(
-        "fact_gift_id", "order_id", "gift_id"
-    )
+    return number_rows(known, "fact_gift_id").select("fact_gift_id", "order_id", "gift_id")
 
 
 def overwritten_values(previous: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:

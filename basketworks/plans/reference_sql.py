@@ -21,7 +21,6 @@ def reference_queries() -> dict[str, str]:
         "dim_order": gold_sql.DIM_ORDER,
         "dim_gift": gold_sql.DIM_GIFT,
         "fact_order_line": gold_sql.FACT_ORDER_LINE,
-        "fact_gift": gold_sql.FACT_GIFT,
         "basket_item_labels": gold_sql.BASKET_ITEM_LABELS,
         "basket_items": gold_sql.BASKET_ITEMS,
         "item_counts": gold_sql.ITEM_COUNTS,

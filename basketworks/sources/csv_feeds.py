@@ -4,8 +4,9 @@ A null is written as an empty unquoted field and an empty string as a quoted
 empty field, so both survive a read-back. Leading and trailing spaces are kept,
 and quotes inside text are doubled. Reading binds fields by position to the
 declared schema (the header line is skipped, not matched) and fails on the
-first malformed field. Text may hold line breaks, so multi-line parsing is on by
-default; a writer produces one file per partition, so reads stay parallel.
+first malformed field. Text may hold line breaks, which takes one task per file, so
+the writer bounds the rows of a file. Feeds without text columns can't hold any and are
+split like other files.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "500000",
 }
 
 # Spark reads an unquoted empty field and a quoted empty field alike as null, so a
@@ -54,8 +56,13 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Typed read of a CSV folder, fields bound by position; a missing folder fails at once."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool | None = None) -> DataFrame:
+    """Typed read of a CSV folder, fields bound by position; a missing folder fails at once.
+
+    Pass ``multi_line`` False for text known to have no line breaks, so that large files are split.
+    """
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     raw = spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     return restore_empty_text(raw, schema)
 
