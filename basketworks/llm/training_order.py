@@ -6,7 +6,8 @@ shard s // stride at row s % stride, so a training run reads shards one after th
 that stopped at a slot finds its place again by division.
 
 The ids are those of a SentencePiece model with fewer than 65,535 pieces, two bytes each. The id
-65,535, which no piece has, marks the end of a document.
+65,535, which no piece has, marks the end of a document. On their way through Spark ids are
+compressed, and so are the shards, since they would take more room than the texts otherwise.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from basketworks.llm.batches import BATCH_BYTES, batch_count
+from basketworks.llm.batches import BATCH_BYTES
 from basketworks.llm.permutation import permute
 from basketworks.llm.sentencepiece_codec import SentencePieceCodec
 from basketworks.session import run_folder, stored
@@ -50,21 +52,28 @@ def texts_of(ids: np.ndarray, model: bytes) -> list[str]:
 
 
 def token_ids(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, tokens): every text's ids and an end mark, two bytes each."""
+    """(doc_id, packed, size): every text's ids and an end mark, compressed, and their bytes before."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(model)
+        codec, pack = codec_of(model), zstandard.ZstdCompressor().compress
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 flat, ends, _ = codec.encode_flat([t or "" for t in part["text"].to_pylist()])
-                ids = np.insert(flat.astype(ID), ends, END)
-                offsets = np.r_[0, ends + np.arange(1, len(ends) + 1)] * ID.itemsize
-                tokens = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], tokens], ["doc_id", "tokens"])
+                ids = np.split(flat.astype(ID), ends[:-1]) if len(ends) else []
+                packed = [pack(np.append(own, ID.type(END)).tobytes()) for own in ids]
+                size = (np.diff(ends, prepend=0) + 1) * ID.itemsize
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(packed, pa.binary()), pa.array(size)], ["doc_id", "packed", "size"])
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], StructField("tokens", BinaryType())]))
+    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], StructField("packed", BinaryType()), StructField("size", LongType())]))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        tokens = pa.array([unpack(p) for p in batch["tokens"].to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("tokens"), "tokens", tokens)
 
 
 def in_training_order(
@@ -74,36 +83,39 @@ def in_training_order(
 
     ``tokens`` has ``length`` ids. ``sequence`` numbers the sequences before shuffling, in
     which order they spell out the documents batch by batch; only a batch's last one is filled up
-    with end marks. Null texts count as empty and leave an end mark. All of a shard's rows are in
-    one partition, so writing by shard gives one file each. An empty table gives no sequences.
+    with end marks. Null texts count as empty and leave an end mark. Partition i holds the slots
+    of shard i, so writing by shard gives one file each. The order depends on the documents and the
+    parameters only, not on the cluster. An empty table gives no sequences.
     """
     encoded = stored(token_ids(docs, model), "token-ids")
-    batches = batch_count(encoded.select(F.col("tokens").alias("text")), batch_bytes)
+    batches = max(1, -(-(encoded.agg(F.sum("size")).first()[0] or 0) // batch_bytes))
     rows = encoded.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
-    volume = dict(rows.groupBy("batch").agg(F.sum(F.octet_length("tokens"))).collect())
+    volume = dict(rows.groupBy("batch").agg(F.sum("size")).collect())
     width = length * ID.itemsize
     sizes = [-(-volume.get(b, 0) // width) for b in range(batches)]
     first, total = list(accumulate(sizes, initial=0)), sum(sizes)
 
     def cut(number: tuple, table: pa.Table) -> pa.Table:
-        order = [("doc_id", "ascending"), ("tokens", "ascending")]
-        stream = np.frombuffer(b"".join(table.sort_by(order)["tokens"].to_pylist()), ID)
+        in_order = table.sort_by([("doc_id", "ascending"), ("packed", "ascending")])["packed"].to_pylist()
+        stream = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, in_order)), ID)
         padded = np.full(-(-len(stream) // length) * length, END, ID)
         padded[: len(stream)] = stream
         sequence = first[number[0].as_py()] + np.arange(len(padded) // length)
-        tokens = pa.Array.from_buffers(pa.binary(width), len(sequence), [None, pa.py_buffer(padded)])
-        return pa.table({"slot": permute(sequence, total, key), "sequence": sequence, "tokens": tokens.cast(pa.binary())})
+        pack = zstandard.ZstdCompressor().compress
+        tokens = pa.array([pack(ids.tobytes()) for ids in padded.reshape(-1, length)], pa.binary())
+        return pa.table({"slot": permute(sequence, total, key), "sequence": sequence, "tokens": tokens})
 
     cut_up = rows.groupBy("batch").applyInArrow(cut, "slot bigint, sequence bigint, tokens binary")
     placed = cut_up.select(
         "slot", F.floor(F.col("slot") / stride).cast("int").alias("shard"), (F.col("slot") % stride).cast("int").alias("offset"), "sequence", "tokens"
     )
-    return placed.repartition(max(1, -(-total // stride)), "shard").sortWithinPartitions("shard", "offset")
+    in_shards = placed.repartitionById(max(1, -(-total // stride)), F.col("shard")).sortWithinPartitions("offset")
+    return in_shards.mapInArrow(_unpack, placed.schema)
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write the result of :func:`in_training_order` with one folder per shard."""
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def written_shards(ordered: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def model(spark) -> bytes:
 
 def test_sequences_give_every_text_back(docs, rows, model):
     got = in_training_order(docs, model, length=64, stride=100, batch_bytes=20_000).collect()
-    assert sorted(r["slot"] for r in got) == list(range(len(got)))
-    assert all((r["shard"], r["offset"]) == divmod(r["slot"], 100) for r in got) and [r["slot"] for r in got] != sorted(r["sequence"] for r in got)
+    assert [r["slot"] for r in got] == list(range(len(got)))
+    assert all((r["shard"], r["offset"]) == divmod(r["slot"], 100) for r in got)
+    assert [r["sequence"] for r in got] != sorted(r["sequence"] for r in got)
     stream = np.concatenate([np.frombuffer(r["tokens"], np.uint16) for r in sorted(got, key=lambda r: r["sequence"])])
     texts = texts_of(stream, model)
     filler = len(texts) - len(rows)
@@ -82,3 +83,12 @@ def test_shards_resume_at_a_slot(spark, docs, model, tmp_path):
 
 def test_odd_tables(odd_docs, no_docs, model):
     assert in_training_order(odd_docs, model, length=16).count() >= 1 and in_training_order(no_docs, model).count() == 0
+
+
+def test_order_does_not_depend_on_the_cluster(docs, model, monkeypatch):
+    def order() -> list[tuple]:
+        return sorted((r["slot"], bytes(r["tokens"])) for r in in_training_order(docs, model, length=64, stride=100, batch_bytes=20_000).collect())
+
+    first = order()
+    monkeypatch.setattr(type(docs.sparkSession.sparkContext), "defaultParallelism", 64)
+    assert order() == first
