@@ -33,7 +33,7 @@ ID = np.dtype("<u2")
 LENGTH = 1_024
 STRIDE = 8_192
 ORDER_KEY = 77
-ROWS_AT_ONCE = 1_024
+ROWS_AT_ONCE = 2_048
 
 
 @lru_cache(maxsize=1)
