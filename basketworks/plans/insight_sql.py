@@ -66,3 +66,20 @@ WITH day AS (
 gap AS (SELECT customer_email, date AS last_order_date, lead(date) OVER (PARTITION BY customer_email ORDER BY date) AS returned_on FROM day)
 SELECT * FROM gap WHERE coalesce(returned_on, (SELECT max(date) FROM day)) - last_order_date > 180
 """
+
+CUSTOMER_VALUE_SCORES = f"""
+WITH {SILVER_CTES},
+total AS (
+    SELECT min(customer_email) AS customer_email, max(date) AS last_order_date, count(DISTINCT order_id) AS orders,
+        CAST(sum(amount_received) AS DECIMAL(28,2)) AS amount_received
+    FROM silver_tx WHERE {active('order_status')} AND customer_email NOT IN ('', '--') GROUP BY lower(customer_email)
+),
+below AS (
+    SELECT *, rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1 AS r, rank() OVER (ORDER BY orders) - 1 AS f,
+        rank() OVER (ORDER BY amount_received) - 1 AS m, count(*) OVER () AS c
+    FROM total
+)
+SELECT customer_email, last_order_date, orders, amount_received,
+    CAST(1 + 5 * r // c AS INT) AS recency_score, CAST(1 + 5 * f // c AS INT) AS frequency_score, CAST(1 + 5 * m // c AS INT) AS monetary_score
+FROM below
+"""

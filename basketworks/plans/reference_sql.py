@@ -59,6 +59,7 @@ def reference_queries() -> dict[str, str]:
         "similar_gift_names": insight_sql.SIMILAR_GIFT_NAMES,
         "price_changes": insight_sql.PRICE_CHANGES,
         "discount_period_uptake": insight_sql.DISCOUNT_PERIOD_UPTAKE,
+        "customer_value_scores": insight_sql.CUSTOMER_VALUE_SCORES,
         "customer_lapses": insight_sql.CUSTOMER_LAPSES,
         "export_transaction_feed": export_sql.EXPORT_TRANSACTION_FEED,
         "export_gift_feed": export_sql.EXPORT_GIFT_FEED,
