@@ -1,12 +1,14 @@
-"""Mixing sources to target weights by random order sampling.
+"""Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target in words. Where the target exceeds the source, every document
-is first taken a whole number of times; the rest of the target is a sample. Documents are
-ranked by a random number, with equal odds for all of a source, and the lowest ranks are
-taken until the words are used up. Everything is DataFrame code:
+Each source gets a target in words, and each of its documents an expected number of copies, higher
+for longer documents, so that the copies add up to the target. The whole part of that number is
+taken for certain. The rest is the document's inclusion probability in a sample: documents are
+ranked by random odds divided by inclusion odds, and the lowest ranks are taken until the words are
+used up. Everything is DataFrame code:
 
-1. One pass sums the words per source, rank bin and order of length. It is aggregated before
-   the shuffle, so these cells are bounded however many documents a source has.
+1. One pass sums the words per source, order of length and bin of the random number. It is
+   aggregated before the shuffle, so these cells are bounded however many documents a source has.
+   Documents of one order of length share their inclusion odds, so a cell has a rank too.
 2. Each source's cells are gone through in rank order, to the end, and every cell that still
    fits is taken. What is kept of this are the few places where taking starts or stops.
 3. A second pass decides every document on its own by these places.
@@ -25,8 +27,9 @@ from basketworks.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 16_384
-LENGTHS = 64
-BROADCAST_SOURCES = 100_000
+#: Expected copies grow with this power of a document's length.
+LENGTH_POWER = 0.25
+BROADCAST_BYTES = 16 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -62,19 +65,51 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     )
 
 
+def inclusion(lengths: DataFrame, length_power: float, max_repeats: int) -> DataFrame:
+    """Add ``whole`` and ``chance`` to one row per source and order of length.
+
+    Rows have _key, _length (the logarithm of the documents' length), words and the source's target.
+    Documents are expected in the mix whole + chance times. That number grows with length and stops
+    at ``max_repeats``; what longer documents can't take is shared among shorter ones.
+    """
+    longest_first = Window.partitionBy("_key").orderBy(F.col("_length").desc())
+    before = longest_first.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = longest_first.rowsBetween(0, Window.unboundedFollowing)
+    weight = F.pow(F.lit(2.0), F.col("_length") * float(length_power))
+    left = F.col("target") - F.coalesce(F.sum("words").over(before), F.lit(0)) * float(max_repeats)
+    level = F.try_divide(left, F.sum(weight * F.col("words")).over(onwards))
+    common = F.coalesce(F.max("_level").over(Window.partitionBy("_key")), F.lit(0.0))
+    expected = F.round(F.least(F.lit(float(max_repeats)), common * weight), 9)
+    return (
+        lengths.withColumn("_level", level)
+        .withColumn("_expected", expected)
+        .withColumn("whole", F.floor("_expected"))
+        .withColumn("chance", F.col("_expected") - F.col("whole"))
+        .drop("_level", "_expected")
+    )
+
+
+def _rank(part: Column, chance: Column) -> Column:
+    """Random odds by inclusion odds, for the middle of a bin; null for documents without a chance."""
+    u = (part + 0.5) / float(BINS)
+    return F.when(chance > 0, u / (1 - u) * ((1 - chance) / chance))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 17,
+    length_power: float = LENGTH_POWER,
 ) -> DataFrame:
     """``docs`` with the columns size, source_size, target and copies.
 
-    ``copies`` is how often the mix takes the document, from 0 to ``max_repeats``. The words
-    taken from a source never exceed its target, and what is missing is less than any cell that was
-    left out (one document, or a few of like length in a source of many): what is too long for the
-    rest is passed over for all later ones that fit.
+    ``copies`` is how often the mix takes the document, from 0 to ``max_repeats``. Within a source
+    it is expected to grow with the power ``length_power`` of the document's length (0: equal odds).
+    The words taken from a source never exceed its target, and what is missing is less than any cell
+    that was left out (one document, or a few of like length in a source of many): what is too long
+    for the rest is passed over for all later ones that fit.
     A null text has size 0, null is a source of its own, and rows that repeat a doc_id and
     are of like length are drawn together. Reruns agree. Columns of ``docs`` that have
     the names of added columns are replaced. An empty table stays empty.
@@ -83,25 +118,28 @@ def mix_sources(
     ensure_checkpoint_dir(spark)
     added = ["size", "source_size", "target", "copies"]
     kept = [c for c in docs.columns if c not in added]
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BINS)).cast("int")
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
-    drawn = docs.select(*kept).withColumns({"_u": u, "_key": key})
+    drawn = docs.select(*kept).withColumns({"_part": part, "_key": key})
     drawn = drawn.withColumn("size", word_count(F.col("text")))
-    cell = F.floor(F.col("_u") * BINS) * LENGTHS + F.floor(F.log2(F.col("size") + 1))
-    drawn = drawn.withColumn("_cell", cell.cast("int"))
+    drawn = drawn.withColumn("_length", F.floor(F.log2(F.col("size") + 1)).cast("int"))
 
-    cells = drawn.groupBy("_key", "source", "_cell").agg(F.sum("size").alias("words")).checkpoint()
+    cells = drawn.groupBy("_key", "source", "_length", "_part").agg(F.sum("size").alias("words")).checkpoint()
     sources = cells.groupBy("_key", "source").agg(F.sum("words").alias("source_size"))
-    shares = source_targets(sources, weights, share, max_repeats).withColumn(
-        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    )
-    shares = shares.withColumn("sampled", F.col("target") - F.col("whole") * F.col("source_size")).drop("source")
-    in_order = cells.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("_cell", "words"))).alias("_cells"))
-    cuts = in_order.join(shares, "_key").withColumn("_edges", _edges(F.col("_cells"), F.col("sampled"))).drop("_cells").checkpoint()
-    few = cuts.count() <= BROADCAST_SOURCES
-    placed = drawn.join(F.broadcast(cuts) if few else cuts, "_key")
-    passed = F.size(F.filter("_edges", lambda edge: edge <= F.col("_cell")))
-    sampled = (passed % 2 == 1) & (F.col("sampled") > 0)
+    targets = source_targets(sources, weights, share, max_repeats).drop("source")
+    lengths = cells.groupBy("_key", "_length").agg(F.sum("words").alias("words")).join(targets, "_key")
+    odds = inclusion(lengths, length_power, max_repeats).checkpoint()
+
+    ranked = cells.join(odds.drop("words"), ["_key", "_length"]).withColumn("_rank", _rank(F.col("_part"), F.col("chance")))
+    in_order = F.array_sort(F.collect_list(F.when(F.col("_rank").isNotNull(), F.struct("_rank", "_length", "_part", "words"))))
+    certain = odds.groupBy("_key").agg((F.first("target") - F.sum(F.col("whole") * F.col("words"))).alias("_sampled"))
+    edges = ranked.groupBy("_key").agg(in_order.alias("_cells")).join(certain, "_key")
+    edges = edges.select("_key", _edges(F.col("_cells"), F.col("_sampled")).alias("_edges"))
+    cuts = odds.drop("words").join(edges, "_key").checkpoint()
+    volume = cuts.agg(F.sum(F.octet_length("_key") + 24 * F.size("_edges") + 64)).first()[0] or 0
+    placed = drawn.join(F.broadcast(cuts) if volume <= BROADCAST_BYTES else cuts, ["_key", "_length"])
+    own = F.struct(_rank(F.col("_part"), F.col("chance")).alias("_rank"), "_length", "_part")
+    sampled = (F.col("chance") > 0) & (F.size(F.filter("_edges", lambda edge: edge <= own)) % 2 == 1)
     return placed.withColumn("copies", (F.col("whole") + sampled.cast("int")).cast("int")).select(*kept, *added)
 
 
@@ -110,15 +148,17 @@ def _edges(cells: Column, words: Column) -> Column:
 
     Cells without words go with those before them.
     """
-    start = F.struct(words.cast("double").alias("left"), F.lit(False).alias("on"), F.array().cast("array<int>").alias("edges"))
+    none = F.array().cast("array<struct<_rank: double, _length: int, _part: int>>")
+    start = F.struct(words.cast("double").alias("left"), F.lit(False).alias("on"), none.alias("edges"))
 
     def step(so_far: Column, cell: Column) -> Column:
         left, on, edges = so_far["left"], so_far["on"], so_far["edges"]
         fits = F.when(cell["words"] == 0, on).otherwise(cell["words"] <= left)
+        place = F.struct(cell["_rank"].alias("_rank"), cell["_length"].alias("_length"), cell["_part"].alias("_part"))
         return F.struct(
             F.when(fits, left - cell["words"]).otherwise(left).alias("left"),
             fits.alias("on"),
-            F.when(fits != on, F.concat(edges, F.array(cell["_cell"]))).otherwise(edges).alias("edges"),
+            F.when(fits != on, F.concat(edges, F.array(place))).otherwise(edges).alias("edges"),
         )
 
     return F.aggregate(cells, start, step, lambda end: end["edges"])

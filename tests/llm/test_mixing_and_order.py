@@ -71,6 +71,23 @@ def test_long_documents_at_the_cut_leave_no_gap(spark):
     assert len(sums) == 12 and all(0 <= r["target"] - r["taken"] < 12 for r in sums)
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    """Documents of 3, 15 and 63 words: expected copies grow with length and stop at two."""
+    docs = spark.range(3_000).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"),
+        F.repeat(F.lit("w "), F.element_at(F.array(F.lit(3), F.lit(15), F.lit(63)), (F.col("id") % 3 + 1).cast("int"))).alias("text"))
+    for share, power in ((0.5, 0.25), (1.5, 0.5), (0.9, 0.0)):
+        sizes = [63, 15, 3]
+        level = max((share * 81 - 2 * sum(sizes[:i])) / sum(n * (n + 1) ** power for n in sizes[i:]) for i in range(3))
+        expected = {n: min(2, level * (n + 1) ** power) for n in sizes}
+        taken, seeds = Counter(), 6
+        for seed in range(seeds):
+            for r in mix_sources(docs, share=share, seed=seed, length_power=power).groupBy("size").agg(F.sum("copies").alias("n"), F.max("copies").alias("most")).collect():
+                taken[r["size"]] += r["n"] / 1_000 / seeds
+                assert r["most"] <= 2
+        assert taken == pytest.approx(expected, abs=0.03)
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 64, 1000, 70_001])
 def test_permutation_is_one_to_one_and_keyed(n):
     places = permute(np.arange(n), n, 5)
