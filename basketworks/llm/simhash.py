@@ -32,6 +32,7 @@ BLOCKS = 6
 TILE = 4_096
 STEP = 8
 CHUNK = 1 << 16
+ROWS_AT_ONCE = 1 << 17
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -146,6 +147,21 @@ def _lowest_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np
     return low
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.Table]:
+    """Rows sorted by tile, in tables of about ``rows`` rows that break no tile."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held)
+            last = int(np.searchsorted(table["tile"].to_numpy(), table["tile"][-1].as_py()))
+            if last:
+                yield table.slice(0, last)
+            held = table.slice(last).to_batches()
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Edges (a, b) between the nodes of near fingerprints, enough to connect each group.
 
@@ -172,17 +188,14 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
-        values = table["fingerprint"].to_numpy().view(np.uint64)
-        starts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]])
-        ends = np.repeat(np.r_[starts[1:], len(tile)], np.diff(np.r_[starts, len(tile)]))
-        low = _lowest_linked(len(tile), near_rows(values, ends, radius))
-        linked = np.flatnonzero(low != np.arange(len(tile)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[low[linked]])], ["a", "b"])
+        for table in _whole_tiles(batches):
+            tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
+            values = table["fingerprint"].to_numpy().view(np.uint64)
+            starts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]])
+            ends = np.repeat(np.r_[starts[1:], len(tile)], np.diff(np.r_[starts, len(tile)]))
+            low = _lowest_linked(len(tile), near_rows(values, ends, radius))
+            linked = np.flatnonzero(low != np.arange(len(tile)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[low[linked]])], ["a", "b"])
 
     parts = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return tiled.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -106,3 +107,13 @@ def test_odd_tables(odd_docs, no_docs):
     assert cleaned.count() == 5 and cleaned.columns.count("kept_text") == 1
     assert cleaned.where("lang = 'en' AND score = 'clash'").count() == 3
     assert simhash.near_duplicates(no_docs).count() == 0 and remove_repeats(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [1, 5, 1_000])
+def test_tiles_are_never_broken(at_once):
+    tiles = sorted(random.Random(4).choices(range(-9, 9), k=200))
+    table = pa.table({"tile": pa.array(tiles, pa.int64()), "at": range(200)})
+    parts = list(simhash._whole_tiles(iter(table.to_batches(max_chunksize=7)), at_once))
+    assert pa.concat_tables(parts).equals(table)
+    seen = [set(p["tile"].to_pylist()) for p in parts]
+    assert sum(map(len, seen)) == len(set(tiles))

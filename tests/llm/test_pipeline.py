@@ -41,6 +41,25 @@ def test_one_document_of_each_group_stays(spark, docs, rows):
     assert texts.keys() >= {" ".join(r[1].lower().split()) for r in rows[:3]}
 
 
+def test_groups_keep_exactly_one_row_if_ids_repeat_or_are_missing(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    rows = [(3, a), (7, a), (7, b), (3, c), (3, c), (None, a), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumns({n: F.lit("own") for n in ("number", "fingerprint", "component_id")})
+    kept = STAGES["near duplicates"](spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted((*r, "own", "own", "own") for r in [(3, a), (7, b), (3, c), (9, "")])
+
+
+def test_extra_columns_stay_as_they_are(spark, docs):
+    names = ("n_words", "n_removed", "kept_text", "size", "source_size", "target", "copies", "doc")
+    more = docs.withColumns({n: F.lit(f"own {n}") for n in names})
+    for stage in ("near duplicates", "repeated passages", "source mix"):
+        kept = STAGES[stage](spark, more, "")
+        assert kept.columns == more.columns
+        assert kept.select(*names).distinct().collect() == [tuple(f"own {n}" for n in names)]
+
+
 def test_repeated_passages_are_cut_and_other_texts_stay_as_they_are(spark):
     rng = random.Random(7)
     passage, own = prose(rng, 60), [prose(rng, 30) for _ in range(3)]
