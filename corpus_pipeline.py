@@ -13,48 +13,61 @@ from pyspark.sql import functions as F
 
 from basketworks.llm import queries, simhash, source_mix, substring_dedup
 from basketworks.llm.toxicity import toxicity
-from basketworks.session import run_folder
+from basketworks.session import run_folder, stored
 from basketworks.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier, trained on ``labels``, does not reject."""
+    """Documents that the toxicity classifier, trained on ``labels``, does not reject.
+
+    Every row is judged by its own text; null counts as empty.
+    """
     model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity(F.col("text"), model) < queries.TOXIC_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest doc_id.
+    """One row of every group of near duplicates: the one with the smallest doc_id.
 
-    Rows without doc_id stay, since nothing tells which of them to keep.
+    Rows are numbered and grouped by that number, so it doesn't matter if a doc_id repeats or is
+    null; a null comes last. Null texts and texts without words are one group.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = simhash.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "doc.text"), shingle=4, radius=4)
+    ids = numbered.select("number", F.col("doc.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "number")
+    first = groups.join(ids, F.col("doc_id") == F.col("number")).groupBy("component_id").agg(F.min_by("number", order).alias("number"))
+    return numbered.join(first, "number", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; one of which nothing is left goes.
 
-    A document without such passages keeps its text as it is, line breaks included.
+    A document without such passages keeps its text as it is, line breaks included. Null and empty
+    texts stay too. Of rows that repeat a text, the first keeps it.
     """
-    cleaned = substring_dedup.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = {"text": text}
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    cleaned = substring_dedup.remove_repeats(docs.select("doc_id", "text", others)).where("n_removed = 0 OR n_removed < n_words")
+    changed = {"text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("doc.n_chars"))
         changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumns(changed).select(*docs.columns)
+    return cleaned.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: every document as often as its source's target asks for."""
-    mix = source_mix.mix_sources(docs).where("copies > 0")
-    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The training mix: every document as often as its source's target asks for.
+
+    A null text has no words and null is a source of its own. Rows that repeat a doc_id and are of
+    like length are taken together.
+    """
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("doc"))
+    mix = source_mix.mix_sources(whole).where("copies > 0")
+    return mix.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
+    """Token ids of every row of the mix, repeated ones included; a null text counts as empty."""
     return queries.encode(docs)
 
 
