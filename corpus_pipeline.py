@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm import queries, simhash, source_mix, substring_dedup
 from basketworks.llm.toxicity import toxicity
-from basketworks.session import run_folder, stored
+from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
 
@@ -29,15 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of every group of near duplicates: the one with the smallest doc_id.
 
-    Rows are numbered and grouped by that number, so it doesn't matter if a doc_id repeats or is
-    null; a null comes last. Null texts and texts without words are one group.
+    Rows are grouped by a hash of doc_id and text, so it doesn't matter if a doc_id repeats or is
+    null; a null comes last. Of rows that repeat both, any one stays. Null texts and texts without
+    words are one group.
     """
-    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("number")), "numbered")
-    groups = simhash.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "doc.text"), shingle=4, radius=4)
-    ids = numbered.select("number", F.col("doc.doc_id").alias("id"))
-    order = F.struct(F.col("id").isNull(), "id", "number")
-    first = groups.join(ids, F.col("doc_id") == F.col("number")).groupBy("component_id").agg(F.min_by("number", order).alias("number"))
-    return numbered.join(first, "number", "left_semi").select("doc.*")
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=4, radius=4)
+    ids = docs.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    first = groups.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    kept = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key")).join(first, "key", "left_semi")
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("turn", turn).where("turn = 1").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
