@@ -10,22 +10,20 @@ goes. To find such windows without hashing them all for the whole corpus:
 2. Extension: only windows around an anchor that recurs are hashed in full, and the document
    where each such hash occurs first is found.
 
-Documents are grouped in batches of bounded size, and batches ask each other through hash
-ranges: a batch sends each hash once, however often it holds it, so a passage that stands in a
-third of all documents is no heavier than any other. The hashes of a range travel packed in one
-row. Texts are shuffled once, and all three passes read that shuffle.
+Documents are grouped in batches of bounded size. A batch files each of its hashes once, however
+often it holds it, as a row that Spark deals by hash and sorts. So the rows grow with the text, and
+a passage that stands in a third of all documents is no heavier than one row for each batch. Texts
+are shuffled once, and all three passes read that shuffle.
 
 Hashes have 64 bits. Among 10^12 recurring windows about 10^4 would be confused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,32 +36,70 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 FACTOR = 0x9E3779B97F4A7C15
 LAST = np.iinfo(np.int64).max
-MESSAGE = "to bigint, sender bigint, hashes binary, docs binary"
+#: Longer words, in bytes, are hashed one by one.
+LONG = 64
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+COVERED = np.isin(np.arange(PERIOD), COVER)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(29))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+def _word_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words that lie between ``start`` and ``end``; ``text`` has eight bytes to spare."""
+    eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    size = end - start
+    hashes = size.astype(np.uint64)
+    for done in range(0, min(LONG, int(size.max(initial=0))), 8):
+        word = np.flatnonzero(size > done)
+        unused = 8 * np.maximum(done + 8 - size[word], 0).astype(np.uint64)
+        letters = eight[start[word] + done] << unused
+        hashes[word] = _scrambled((hashes[word] ^ letters) * np.uint64(FACTOR))
+    for word in np.flatnonzero(size > LONG):
+        hashes[word] = xxhash.xxh3_64_intdigest(text[start[word] : end[word]])
+    return hashes
 
 
 class _Words:
     """The words of a batch of documents as one array of hashes, in order of doc_id."""
 
     def __init__(self, table: pa.Table):
-        ids = table["_id"].to_numpy()
-        self.order = np.lexsort((table["_tie"].to_numpy(), ids))
-        self.ids = ids[self.order]
-        texts, memo = table["_text"].to_pylist(), _WordHashes()
-        words = [texts[i].encode("utf-8", "surrogatepass").split() for i in self.order]
-        self.sizes = np.array([len(w) for w in words], np.int64)
-        self.words = words
-        self.hashes = np.fromiter((memo[w] for doc in words for w in doc), np.uint64, int(self.sizes.sum()))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.doc = np.repeat(np.arange(len(words)), self.sizes)
-        self.position = np.arange(len(self.hashes)) - self.starts[self.doc]
+        self.rows = table.take(pa.array(np.lexsort((table["_tie"].to_numpy(), table["_id"].to_numpy()))))
+        self.ids = self.rows["_id"].to_numpy()
+        texts = self.rows["_text"].cast(pa.large_string()).combine_chunks()
+        _, offsets, data = texts.buffers()
+        edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        letters = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
+        self.text, self.edges = np.r_[letters, np.zeros(8, np.uint8)], edges - edges[0]
+        inside = np.r_[False, ~SPACE[letters], False]
+        border = np.zeros(len(letters) + 1, bool)
+        border[self.edges] = True
+        self.begin = np.flatnonzero(inside[1:] & (border | ~inside[:-1]))
+        self.end = np.flatnonzero(inside[:-1] & (border | ~inside[1:]))
+        self.hashes = _word_hashes(self.text, self.begin, self.end)
+        self.sizes = np.diff(np.searchsorted(self.begin, self.edges))
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.position = np.arange(len(self.hashes)) - (np.cumsum(self.sizes) - self.sizes)[self.doc]
         self.left = self.sizes[self.doc] - self.position
 
+    def joined(self, stays: np.ndarray) -> pa.Array:
+        """Every document's words that are marked in ``stays``, joined by one space."""
+        words = np.flatnonzero(stays)
+        change = np.zeros(len(self.text), np.int8)
+        change[self.begin[words]] += 1
+        change[self.end[words]] -= 1
+        kept = np.cumsum(change, dtype=np.int8).astype(bool)
+        spaces = self.end[words[:-1][self.doc[words[1:]] == self.doc[words[:-1]]]]
+        kept[spaces] = True
+        text = self.text.copy()
+        text[spaces] = ord(" ")
+        sizes = np.bincount(self.doc[words], self.end[words] - self.begin[words] + 1, len(self.sizes)).astype(np.int64)
+        offsets = np.r_[0, np.cumsum(np.maximum(sizes - 1, 0))]
+        joined = pa.LargeStringArray.from_buffers(len(self.sizes), pa.py_buffer(offsets), pa.py_buffer(text[kept]))
+        return joined.cast(pa.string())
+
     def spans(self, length: int) -> np.ndarray:
         """A hash of the ``length`` words from each word on; past a document's end it is meaningless."""
         power, parts, done, total = pow(FACTOR, 1, 1 << 64), self.hashes, 0, None
@@ -76,8 +112,7 @@ class _Words:
             parts = parts * np.uint64(power) + np.roll(parts, -width)
             power = pow(power, 2, 1 << 64)
             width *= 2
-        total = (total ^ (total >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return total ^ (total >> np.uint64(29))
+        return _scrambled(total)
 
     def recurring_anchors(self, elsewhere: np.ndarray) -> np.ndarray:
         """Marks the anchors that occur twice in this batch or in another batch too."""
@@ -88,7 +123,7 @@ class _Words:
         return found
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(np.isin(self.position % PERIOD, COVER) & (self.left >= ANCHOR))
+        at = np.flatnonzero(COVERED[self.position % PERIOD] & (self.left >= ANCHOR))
         return at, self.spans(ANCHOR)[at]
 
 
@@ -98,48 +133,8 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _send(sender: int, hashes: np.ndarray, docs: np.ndarray | None, ranges: int) -> pa.Table:
-    """One row per hash range that has any of the (distinct) hashes."""
-    target = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(target, kind="stable")
-    cuts = np.flatnonzero(np.diff(target[order], prepend=-1))
-    rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
-    return _messages([(int(target[r[0]]), sender, hashes[r], None if docs is None else docs[r]) for r in rows])
-
-
-def _messages(rows: list[tuple[int, int, np.ndarray, np.ndarray | None]]) -> pa.Table:
-    to, sender, hashes, docs = zip(*rows) if rows else ((), (), (), ())
-    return pa.table({
-        "to": pa.array(to, pa.int64()),
-        "sender": pa.array(sender, pa.int64()),
-        "hashes": pa.array([h.tobytes() for h in hashes], pa.binary()),
-        "docs": pa.array([None if d is None else d.tobytes() for d in docs], pa.binary()),
-    })
-
-
-def _unpack(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
-
-
 def _received(table: pa.Table) -> np.ndarray:
-    return np.sort(np.concatenate([np.zeros(0, np.uint64), *_unpack(table["hashes"], np.uint64)]))
-
-
-def _answer(table: pa.Table, first_only: bool) -> pa.Table:
-    """Tell batches which of their hashes recur in, or start earlier in, another batch."""
-    lists = _unpack(table["hashes"], np.uint64)
-    hashes = np.concatenate(lists)
-    sender = np.repeat(table["sender"].to_numpy(), [len(x) for x in lists])
-    docs = np.concatenate(_unpack(table["docs"], np.int64)) if first_only else sender
-    order = np.lexsort((docs, hashes))
-    hashes, sender = hashes[order], sender[order]
-    again = np.r_[False, hashes[1:] == hashes[:-1]]
-    told = again if first_only else again | np.r_[again[1:], False]
-    hashes, sender = hashes[told], sender[told]
-    by_sender = np.argsort(sender, kind="stable")
-    cuts = np.flatnonzero(np.diff(sender[by_sender], prepend=-1))
-    groups = [by_sender[a:b] for a, b in zip(cuts, [*cuts[1:], len(by_sender)])]
-    return _messages([(int(sender[g[0]]), -1, hashes[g], None) for g in groups])
+    return np.sort(table["hash"].to_numpy().view(np.uint64))
 
 
 def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -166,18 +161,20 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     )
     by_batch = rows.groupBy("_batch")
 
-    def ask_for_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        return _send(key[0].as_py(), np.unique(_Words(table).anchors()[1]), None, batches)
+    def anchors(key: tuple, table: pa.Table) -> pa.Table:
+        hashes = np.unique(_Words(table).anchors()[1])
+        return pa.table({"hash": hashes.view(np.int64), "batch": np.full(len(hashes), key[0].as_py())})
 
-    def ask_for_windows(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
+    def windows(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _messages([])
+            return pa.table({c: pa.array([], pa.int64()) for c in ("hash", "batch", "doc")})
         words = _Words(table)
         seen = np.r_[0, np.cumsum(words.recurring_anchors(_received(known)))]
         start = np.flatnonzero(words.left >= WINDOW)
         start = start[seen[np.minimum(start + PERIOD, len(seen) - 1)] > seen[start]]
         hashes, first = np.unique(words.spans(WINDOW)[start], return_index=True)
-        return _send(key[0].as_py(), hashes, words.ids[words.doc[start[first]]], batches)
+        docs = words.ids[words.doc[start[first]]]
+        return pa.table({"hash": hashes.view(np.int64), "batch": np.full(len(hashes), key[0].as_py()), "doc": docs})
 
     def cut(key: tuple, table: pa.Table, earlier: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -193,23 +190,19 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
         np.add.at(edge, start[again] + WINDOW, -1)
         stays = np.cumsum(edge)[:-1] == 0
         removed = words.sizes - np.bincount(words.doc[stays], minlength=len(words.sizes))
-        texts = []
-        for i, doc in enumerate(words.words):
-            if removed[i]:
-                doc = [w for w, s in zip(doc, stays[words.starts[i] : words.starts[i] + len(doc)]) if s]
-            texts.append(b" ".join(doc).decode("utf-8", "surrogatepass"))
-        sorted_rows = table.take(pa.array(words.order))
-        out = [sorted_rows["_row"], sorted_rows["_text"], sorted_rows["_null"]]
-        return pa.table([*out, pa.array(words.sizes), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string())], names)
+        out = [words.rows[c] for c in ("_row", "_text", "_null")]
+        return pa.table([*out, pa.array(words.sizes), pa.array(removed.astype(np.int64)), words.joined(stays)], names)
 
     names = ["_row", "_text", "_null", *added]
     schema = rows.select("_row", "_text", "_null").schema
     schema = StructType([*schema, *StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")])
     result = to_arrow_schema(schema)
-    anchors = by_batch.applyInArrow(ask_for_anchors, MESSAGE)
-    shared = anchors.groupBy("to").applyInArrow(lambda table: _answer(table, first_only=False), MESSAGE)
-    windows = by_batch.cogroup(shared.groupBy("to")).applyInArrow(ask_for_windows, MESSAGE)
-    earlier = windows.groupBy("to").applyInArrow(lambda table: _answer(table, first_only=True), MESSAGE)
-    cleaned = by_batch.cogroup(earlier.groupBy("to")).applyInArrow(cut, schema)
+    by_hash = Window.partitionBy("hash")
+    batches_with = by_batch.applyInArrow(anchors, "hash bigint, batch bigint").withColumn("n", F.count(F.lit(1)).over(by_hash))
+    shared = batches_with.where("n > 1").select("hash", "batch")
+    found = by_batch.cogroup(shared.groupBy("batch")).applyInArrow(windows, "hash bigint, batch bigint, doc bigint")
+    turn = F.row_number().over(by_hash.orderBy("doc", "batch"))
+    earlier = found.withColumn("turn", turn).where("turn > 1").select("hash", "batch")
+    cleaned = by_batch.cogroup(earlier.groupBy("batch")).applyInArrow(cut, schema)
     original = F.when(~F.col("_null"), F.col("_text")).alias("text")
     return cleaned.select(*[original if c == "text" else F.col(f"_row.{c}").alias(c) for c in kept], *added)

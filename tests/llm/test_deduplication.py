@@ -11,7 +11,7 @@ import xxhash
 
 from basketworks.llm import simhash
 from basketworks.llm.components import connected_components
-from basketworks.llm.substring_dedup import WINDOW, remove_repeats
+from basketworks.llm.substring_dedup import WINDOW, _Words, remove_repeats
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -73,6 +73,20 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}, 199: 199, 200: 199}
 
 
+def test_words_are_split_and_joined_as_bytes_are():
+    texts = ["ab", "ab c", "", " \t", "c\nab  É日本\x0b", "x" * 64, "x" * 65 + " " + "x" * 66, "\0 \0\0 a\0", "x" * 65, "ab"]
+    table = pa.table({"_id": range(len(texts)), "_tie": [0] * len(texts), "_text": texts})
+    expected = [t.encode().split() for t in texts]
+    for rows, plain in ((table, expected), (table.slice(2, 5), expected[2:7]), (table.slice(2, 2), [[], []]), (table.slice(0, 0), [])):
+        words = _Words(rows)
+        flat = [w for doc in plain for w in doc]
+        assert words.sizes.tolist() == list(map(len, plain)) and len(flat) == len(words.hashes)
+        assert len({*zip(flat, words.hashes.tolist())}) == len({*flat}) == len({*words.hashes.tolist()})
+        for stays in (np.ones(len(flat), bool), np.arange(len(flat)) % 2 == 1, np.zeros(len(flat), bool)):
+            left = iter(stays)
+            assert words.joined(stays).to_pylist() == [b" ".join([w for w in doc if next(left)]).decode() for doc in plain]
+
+
 def plain_removal(rows: list[tuple]) -> dict[int, tuple[int, str]]:
     seen, out = set(), {}
     for doc_id, text in sorted((r[0], r[1]) for r in rows):
