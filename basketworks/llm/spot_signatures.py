@@ -10,14 +10,17 @@ partitions too far apart for the wanted likeness are settled without comparing t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketworks.session import stored
+
 #: Common words of English, German, French and Spanish.
 COMMON = (
     "a an and are as at be but by for from had has have he her his in is it its of on or that the their they this to was were which with you "
@@ -131,3 +134,38 @@ def compare(text: Column, edited: Column, other: Column) -> Column:
             )
 
     return of(*[F.coalesce(c, F.lit("")) for c in (text, edited, other)])
+
+
+def similar_fingerprints(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Documents whose fingerprints overlap by ``percent`` or more (Jaccard), as two tables.
+
+    The first has doc_id and ``kind`` for every row: documents with equal fingerprints are of one
+    kind. The second links kinds that are alike: a, b and likeness, each pair once. Null texts and
+    texts without words are one kind without links.
+
+    Fingerprints are filed by their rarest spots, as many as two similar ones can't both miss, and
+    by size, so that each only meets those of its own and the next smaller partition. Where the
+    place of a common spot leaves too few others to share, the pair is dropped unseen.
+    """
+    prints = stored(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")).withColumn("kind", F.md5("fingerprint")), "fingerprints")
+    kinds = prints.where("fingerprint != ''").groupBy("kind").agg(F.first("fingerprint").alias("fingerprint"))
+    sets = stored(kinds.select("kind", F.regexp_extract_all("fingerprint", F.lit(".{8}"), F.lit(0)).alias("spots")), "spots")
+    filed = sets.select("kind", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
+    often = filed.groupBy("spot").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.coalesce("often", F.lit(1)), "spot"))
+    rarest = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)) + 1
+    part = F.floor(F.log("size") / (math.log(100 / percent) + 1e-9))
+    rare = filed.join(often, "spot", "left").withColumn("place", place).where((F.col("place") <= rarest) & F.col("often").isNotNull())
+    rare = rare.select("kind", "size", "spot", "place", part.alias("part"))
+    smaller = rare.select("spot", "part", *[F.col(c).alias(f"{c}_a") for c in ("kind", "size", "place")])
+    larger = rare.select("spot", F.explode(F.array("part", F.col("part") - 1)).alias("part"), *[F.col(c).alias(f"{c}_b") for c in ("kind", "size", "place")])
+    in_order = F.struct("size_a", "kind_a") < F.struct("size_b", "kind_b")
+    most = F.least("place_a", "place_b") + F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b"))
+    enough = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    met = smaller.join(larger, ["spot", "part"]).where(in_order & enough).select(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).distinct()
+    pairs = met.join(sets.select(F.col("kind").alias("a"), F.col("spots").alias("spots_a")), "a")
+    pairs = pairs.join(sets.select(F.col("kind").alias("b"), F.col("spots").alias("spots_b")), "b")
+    shared = F.size(F.array_intersect("spots_a", "spots_b"))
+    rated = pairs.select("a", "b", shared.alias("shared"), (F.size("spots_a") + F.size("spots_b") - shared).alias("all"))
+    links = rated.where(F.col("shared") * 100 >= F.col("all") * percent)
+    return prints.select("doc_id", "kind"), links.select("a", "b", (F.col("shared") / F.col("all")).alias("likeness"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketworks.llm.queries import tokenizer_model, training_sequences
 from basketworks.llm.sentencepiece_codec import SentencePieceCodec
-from basketworks.llm.spot_signatures import compare, fingerprint, likeness, spots, to_text
+from basketworks.llm.spot_signatures import compare, fingerprint, likeness, similar_fingerprints, spots, to_text
 from basketworks.llm.training_order import END, in_training_order, read_from, texts_of, write_shards
 
 from tests.llm.conftest import prose
@@ -47,6 +47,31 @@ def test_fingerprint_columns(docs, odd_docs, no_docs, rows):
     assert no_docs.select(fingerprint(F.col("text"))).count() == 0
 
 
+def test_similar_fingerprints_equal_brute_force(spark, odd_docs, no_docs):
+    rng = random.Random(5)
+    texts = [None, "", "one", "one", " \n"]
+    for size in (3, 12, 60, 200):
+        words = " the ".join(prose(rng, 3) for _ in range(size)).split()
+        for edits in (0, 0, 1, 2, size // 12, size // 6, size // 3):
+            changed = words[: len(words) - rng.randrange(0, 1 + size // 3)]
+            for at in rng.sample(range(len(changed)), edits):
+                changed[at] = prose(rng, 1)
+            texts.append(" ".join(changed))
+    members, links = similar_fingerprints(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"))
+    kind = {r["doc_id"]: r["kind"] for r in members.collect()}
+    got = {frozenset((r["a"], r["b"])): r["likeness"] for r in links.collect()}
+    prints = [spots(t) for t in texts]
+    expected = {}
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            assert (kind[i] == kind[j]) == (to_text(a) == to_text(b))
+            if kind[i] != kind[j] and likeness(a, b) >= 0.8:
+                expected[frozenset((kind[i], kind[j]))] = likeness(a, b)
+    assert got == expected and len(got) > 10 and links.count() == len(got)
+    assert similar_fingerprints(odd_docs)[0].count() == 5
+    assert [t.count() for t in similar_fingerprints(no_docs)] == [0, 0]
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> bytes:
     return tokenizer_model(spark)
