@@ -5,6 +5,9 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from basketworks.functions.numbers import rounded_ratio
 from basketworks.operators import basket
 from basketworks.plans import layers
 from tests.fixtures import golden_bronze
@@ -16,6 +19,13 @@ def rounded(numerator: int, denominator: int) -> Decimal:
     return (Decimal(numerator) / denominator).quantize(Decimal("0.000001"), ROUND_HALF_UP)
 
 
+def test_ratios_are_exact_whatever_their_size(spark):
+    pairs = [(1, 2_000_000), (10**12 - 1, 7), (10**12, 7), (10**12 + 1, 10**18 - 1), (5, 10**18), (1, 3), (0, 9)]
+    ratio = rounded_ratio(F.col("n"), F.col("d"), 6).alias("ratio")
+    got = spark.createDataFrame(pairs, "n bigint, d bigint").select("n", "d", ratio).collect()
+    assert all(r.ratio == rounded(r.n, r.d) for r in got)
+
+
 def test_silver_baskets_equal_those_of_stored_gold(spark):
     silver = layers.silver_from_bronze(golden_bronze(spark))
     direct = basket.silver_basket_lines(silver["transactions"])
@@ -59,3 +69,18 @@ def test_recommendations_break_ties_by_item(spark):
         3: [("b", "a", quarter), ("c", "a", quarter)],
         4: [("b", "a", quarter), ("c", "a", quarter)],
     }
+
+
+def test_itemsets_store_no_more_rows_than_orders(spark, monkeypatch):
+    """Ten items that always sell together make 1,023 sets of 25 orders each; none of these is stored per order."""
+    baskets = spark.createDataFrame([(o, i, i) for o in range(25) for i in "abcdefghij"], SCHEMA)
+    rows = []
+
+    def counted(df, purpose):
+        rows.append(df.count())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(basket, "stored", counted)
+    found = basket.frequent_itemsets(baskets, min_orders=25)
+    assert sum(rows) <= 25
+    assert found.count() == 1_023 and found.where("order_count = 25 AND support = 1").count() == 1_023
