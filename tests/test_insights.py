@@ -119,6 +119,25 @@ def test_purchase_sequences_equal_enumeration(spark):
     assert customers.purchase_sequences(visits.limit(0), spellings).count() == 0
 
 
+def test_only_frequent_sequences_are_stored(spark, monkeypatch):
+    """One customer buys a, b and c in turn, which is rare although each pair of them is frequent."""
+    bought = ["ab"] * 3 + ["bc"] * 3 + ["ac"] * 3 + ["abc"]
+    rows = [(f"c{c}", day(d), item) for c, items in enumerate(bought) for d, item in enumerate(items)]
+    held = []
+
+    def counted(df, purpose):
+        if purpose == "sequences-held":
+            held.append(df.count())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(customers, "stored", counted)
+    spellings = spark.createDataFrame([(c, c) for c in "abc"], "item_key string, item string")
+    visits = spark.createDataFrame(rows, "customer string, day date, item_key string")
+    got = {"".join(r["items"]): r["customer_count"] for r in customers.purchase_sequences(visits, spellings, min_customers=4).collect()}
+    assert got == {"a": 7, "b": 7, "c": 7, "ab": 4, "bc": 4, "ac": 4}
+    assert sum(held) == 12
+
+
 def test_scores_solve_the_page_rank_equations(spark):
     rng = random.Random(3)
     orders = [rng.sample("abcdefgh", rng.randint(1, 4)) for _ in range(30)] + [["x", "y"], ["x", "z"], ["x", "z"], ["alone"], ["lone"]]
