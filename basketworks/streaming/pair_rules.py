@@ -44,6 +44,7 @@ from basketworks import schemas
 from basketworks.functions.text import ci_key, first_words, is_active_status
 from basketworks.operators import basket, cleanse, model
 from basketworks.operators.model import PRODUCT_KEY
+from basketworks.session import stored
 from basketworks.sources import csv_feeds, storage
 
 C = F.col
@@ -146,9 +147,9 @@ def _sum_counts(parts: list[DataFrame], keys: list[str], value: str) -> DataFram
 
 
 def _write_buckets(df: DataFrame, version: str, name: str, buckets: int) -> None:
-    df.withColumn("_b", bucket_of(C("order_id"), buckets)).write.mode("overwrite").partitionBy("_b").parquet(
-        os.path.join(version, name)
-    )
+    """Store rows by bucket, gathered first, so that a bucket is a few files and not one of every task."""
+    dealt = df.withColumn("_b", bucket_of(C("order_id"), buckets)).hint("rebalance", "_b")
+    dealt.write.mode("overwrite").partitionBy("_b").parquet(os.path.join(version, name))
 
 
 def _rewritten(spark: SparkSession, version: str, name: str, touched: set[int], previous: dict[str, str]) -> dict[str, str]:
@@ -170,7 +171,8 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, buckets: int =
     prev_products = read_whole(spark, prev_version, "products")
     prev_pairs = read_whole(spark, prev_version, "pairs")
 
-    raw = batch.select(*schemas.TRANSACTION_FEED.fieldNames()).filter(C("order_id").isNotNull())
+    # Stored once: a landed file is text that one task parses, and the batch is read several times.
+    raw = stored(batch.select(*schemas.TRANSACTION_FEED.fieldNames()).filter(C("order_id").isNotNull()), "batch-lines")
     touched = raw.select("order_id").distinct().checkpoint(eager=True)
     # One number per bucket reaches the driver: which buckets this batch changes.
     line_buckets = {r[0] for r in touched.select(bucket_of(C("order_id"), buckets)).distinct().collect()}
@@ -208,7 +210,8 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, buckets: int =
     else:
         basket_buckets = line_buckets
 
-    fresh = _basket_lines(read_buckets(spark, current, "lines", basket_buckets).join(affected, "order_id", "left_semi"), products)
+    held = read_buckets(spark, current, "lines", basket_buckets).join(affected, "order_id", "left_semi")
+    fresh = stored(_basket_lines(held, products), "batch-baskets")
     prev_baskets = read_buckets(spark, manifest, "basket_lines", basket_buckets)
     stale = prev_baskets.join(affected, "order_id", "left_semi")
     _write_buckets(prev_baskets.join(affected, "order_id", "left_anti").unionByName(fresh), target, "basket_lines", buckets)
