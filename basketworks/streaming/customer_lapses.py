@@ -1,26 +1,23 @@
 """Which customers stopped reordering, kept current while order lines arrive.
 
-The stream keeps each customer's order days as keyed state. When a line adds a day, the customer's
-gaps are written out anew under a higher version (the number of days), so a late line corrects what
-was reported before, and the report reads each customer's latest version. No line is too late, so
-there is no watermark. Whether a customer who hasn't returned has lapsed depends on the latest day
-of all customers. The report compares with it, so a lapse appears as soon as its time has passed,
-also without a line of that customer.
-
-Spark's checkpoint holds the progress and the state, and the file sink commits every batch once, so
-a restart neither loses nor repeats anything.
+The stream keeps each customer's set of order days as the state of an aggregate. A batch writes the
+gaps of its customers anew, under a higher version (the number of days) if a line added a day, so a
+late line corrects what was reported before, and the report reads each customer's latest version. No
+line is too late, so there is no watermark. Whether a customer who hasn't returned has lapsed depends
+on the latest day of all customers. The report compares with it, so a lapse appears as soon as its
+time has passed, also without a line of that customer.
+
+Spark's checkpoint holds the progress and the state. A batch that is run again after a restart replaces
+its own folder, and equal rows of several batches count once, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketworks.functions.text import is_active_status
 from basketworks.operators.customers import is_known_email
@@ -37,27 +34,20 @@ def order_days(lines: DataFrame) -> DataFrame:
 
 
 def start_lapse_stream(lines: DataFrame, gaps_dir: str, checkpoint_dir: str, quiet_days: int = 180) -> StreamingQuery:
-    """Read all transaction lines that are there and write changed customers' gaps to ``gaps_dir``, then stop.
+    """Read all transaction lines that are there and write their customers' gaps to ``gaps_dir``, then stop.
 
     A gap is an order day after which the next comes more than ``quiet_days`` days later. Each
     customer's last order day is written too, without a return.
     """
+    days = order_days(lines).groupBy("customer_email").agg(F.array_sort(F.collect_set("date")).alias("days"))
+    steps = F.transform("days", lambda day, i: F.struct(day.alias("last_order_date"), F.get("days", i + 1).alias("returned_on")))
+    gaps = F.filter(steps, lambda g: g["returned_on"].isNull() | (F.datediff(g["returned_on"], g["last_order_date"]) > quiet_days))
+    found = days.select("customer_email", F.size("days").alias("version"), F.inline(gaps))
 
-    def add_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(state.get[0]) if state.exists else set()
-        days = known.union(*(map(datetime.date.toordinal, batch["date"]) for batch in batches))
-        if len(days) > len(known):
-            ordered = sorted(days)
-            state.update((ordered,))
-            gaps = [(a, b) for a, b in zip(ordered, ordered[1:]) if b - a > quiet_days]
-            rows = [(key[0], len(days), *map(datetime.date.fromordinal, gap)) for gap in gaps]
-            rows.append((key[0], len(days), datetime.date.fromordinal(ordered[-1]), None))
-            yield pd.DataFrame(rows, columns=["customer_email", "version", "last_order_date", "returned_on"])
-
-    gaps = order_days(lines).groupBy("customer_email").applyInPandasWithState(
-        add_days, GAPS, "days array<int>", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = gaps.writeStream.format("parquet").outputMode("append").option("path", gaps_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(gaps_dir, f"batch={batch_id}"))
+
+    writer = found.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
@@ -67,4 +57,4 @@ def lapses(spark: SparkSession, gaps_dir: str, quiet_days: int = 180) -> DataFra
     latest = gaps.groupBy("customer_email").agg(F.max("version").alias("version"))
     today = gaps.agg(F.max("last_order_date")).scalar()
     lapsed = C("returned_on").isNotNull() | (F.datediff(today, "last_order_date") > quiet_days)
-    return gaps.join(latest, ["customer_email", "version"]).where(lapsed).select("customer_email", "last_order_date", "returned_on")
+    return gaps.join(latest, ["customer_email", "version"]).where(lapsed).select("customer_email", "last_order_date", "returned_on").distinct()

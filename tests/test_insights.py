@@ -181,3 +181,15 @@ def test_lapses_survive_restarts_and_late_lines(spark, tmp_path):
                     want.add((email, a, b))
         got = [tuple(r) for r in customer_lapses.lapses(spark, gaps).collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_lapse_stream_starts_no_python_per_customer(spark, tmp_path, capsys):
+    landing, gaps, checkpoint = (str(tmp_path / d) for d in ("landing", "gaps", "checkpoint"))
+    spark.createDataFrame([], schemas.TRANSACTION_FEED).write.parquet(landing)
+    stream = spark.readStream.schema(schemas.TRANSACTION_FEED).parquet(landing)
+    query = customer_lapses.start_lapse_stream(stream, gaps, checkpoint)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert customer_lapses.lapses(spark, gaps).count() == 0
