@@ -276,19 +276,23 @@ def order_heads(silver: DataFrame, **attributes: Column) -> DataFrame:
 
 def product_candidates(silver: DataFrame, category: DataFrame, manufacturer: DataFrame) -> DataFrame:
     """One row per (name, version) sold with quantity and revenue above 0 and a known
-    category and maker, with its most frequent (category, maker) pair."""
-    lines = silver.filter(proves_product()).select(
+    category and maker, with its most frequent (category, maker) pair.
+
+    Lines are counted per spelling before anything is looked up, so only the catalogue is joined."""
+    spellings = silver.filter(proves_product()).groupBy("product_name", "version", "product_category", "manufacturer")
+    lines = spellings.agg(F.count(F.lit(1)).alias("_lines")).select(
         "product_name",
         F.coalesce(C("version"), F.lit("")).alias("version"),
         ci_key("product_category").alias("_cat_key"),
         ci_key("manufacturer").alias("_maker_key"),
+        "_lines",
     )
     cats = category.select("category_id", ci_key("category_name").alias("_cat_key"))
     makers = manufacturer.select("manufacturer_id", ci_key("manufacturer_name").alias("_maker_key"))
     known = lines.join(cats, "_cat_key").join(makers, "_maker_key")
     product_key = [ci_key("product_name").alias("_pk_name"), ci_key("version").alias("_pk_version")]
     pairs = known.groupBy(*product_key, "category_id", "manufacturer_id", "_cat_key", "_maker_key").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("product_name").alias("product_name"), F.min("version").alias("version")
+        F.sum("_lines").alias("_lines"), F.min("product_name").alias("product_name"), F.min("version").alias("version")
     )
     best = F.min(
         F.struct(

@@ -5,10 +5,13 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketworks.operators import basket, model
 from basketworks.plans import export_queries, layers, quality_queries
+from basketworks.session import stored
+from tests.fixtures import golden_bronze
 
 
 def plan_text(df) -> str:
@@ -52,3 +55,17 @@ def test_a_first_load_merges_with_nothing(spark):
     silver = {name: spark.createDataFrame([], schema) for name, schema in (("t", "branch string"),)}
     text = plan_text(silver["t"].join(model.empty(spark, "dim_region"), silver["t"]["branch"] == F.col("region_name"), "left_anti"))
     assert "Join" not in text
+
+
+@pytest.fixture(scope="module")
+def silver(spark):
+    return stored(layers.silver_from_bronze(golden_bronze(spark))["transactions"], "silver")
+
+
+def test_products_are_counted_before_they_are_looked_up(spark, silver):
+    # Made-up dimension rows: the plan does not depend on them.
+    category = spark.sql("SELECT 1L AS category_id, 'Makeup' AS category_name")
+    maker = spark.sql("SELECT 1L AS manufacturer_id, 'Maker' AS manufacturer_name")
+    tree = plan_text(model.product_candidates(silver, category, maker)).split("\n\n")[0]
+    lookups = [at for at in range(len(tree)) if tree.startswith("Join", at)]
+    assert lookups and tree.index("HashAggregate") > lookups[-1]
