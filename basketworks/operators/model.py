@@ -128,10 +128,19 @@ def _previous(silver: DataFrame, table: str, previous: DataFrame | None) -> Data
     return previous if previous is not None else empty(silver.sparkSession, table)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, found by hashing in every map task.
+
+    The smallest or greatest text of a group needs sorted rows, so repeats go first. Spark drops
+    a plain ``distinct`` in front of such an aggregate; it keeps one whose counts are used.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")).filter(C("_rows") > 0).drop("_rows")
+
+
 def _distinct_names(df: DataFrame, name: Column, alias: str, *extra: str) -> DataFrame:
     """Distinct names ignoring case (plus extra key columns), shown as the smallest spelling."""
     return (
-        df.select(name.alias(alias), *extra)
+        distinct_rows(df.select(name.alias(alias), *extra))
         .filter(C(alias).isNotNull())
         .groupBy(ci_key(alias).alias("_name_key"), *extra)
         .agg(F.min(alias).alias(alias))
@@ -149,7 +158,7 @@ def region_of(branch: str | Column) -> Column:
 
 
 def dim_region(silver: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    candidates = _distinct_names(silver, region_of("branch"), "region_name")
+    candidates = _distinct_names(distinct_rows(silver.select("branch")), region_of("branch"), "region_name")
     return insert_new(_previous(silver, "dim_region", previous), candidates, REGION)
 
 

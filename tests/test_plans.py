@@ -62,6 +62,20 @@ def silver(spark):
     return stored(layers.silver_from_bronze(golden_bronze(spark))["transactions"], "silver")
 
 
+def scan_stage(df) -> str:
+    """The part of a plan that reads the lines, up to its first shuffle."""
+    tree = plan_text(df).split("\n\n")[0]
+    return tree[tree.rindex("Exchange"):]
+
+
+def test_names_are_made_distinct_before_rows_are_sorted(silver):
+    for names in (
+        model._distinct_names(silver, F.col("manufacturer"), "manufacturer_name"),
+        model._distinct_names(model.distinct_rows(silver.select("branch")), model.region_of("branch"), "region_name"),
+    ):
+        assert "HashAggregate" in scan_stage(names) and "Sort" not in scan_stage(names)
+
+
 def test_products_are_counted_before_they_are_looked_up(spark, silver):
     # Made-up dimension rows: the plan does not depend on them.
     category = spark.sql("SELECT 1L AS category_id, 'Makeup' AS category_name")
